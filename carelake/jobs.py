@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans import eda, gold, reconcile
+from carelake.plans import approx, eda, gold, ingest, marts_extra, quality, reconcile
 from carelake.plans.publish import build_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
-from carelake.sources.raw import read_raw
-from carelake.sources.storage import write_counted
+from carelake.sources import landed as landed_src
+from carelake.sources.raw import read_raw, read_table
+from carelake.sources.storage import Warehouse, write_counted
 from carelake.workspace import (
     DEFAULT_RUN_ID,
     gold_tables,
@@ -172,3 +173,124 @@ def reconcile_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
     return reconcile.reconcile_report(silver_tables(spark, data_dir, as_of), gold_tables(spark, data_dir, as_of))
 
 
+
+
+# Further marts -------------------------------------------------------------
+
+
+def patient_account_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One row per silver patient with visits, completions, last visit, paid and pending amounts."""
+    return marts_extra.patient_account_summary(silver_tables(spark, data_dir, as_of))
+
+
+def doctor_monthly_appointments(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Appointments per doctor and month, split by status."""
+    return marts_extra.doctor_monthly_appointments(silver_tables(spark, data_dir, as_of))
+
+
+def specialization_revenue_monthly(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Paid revenue per specialization and appointment month."""
+    return marts_extra.specialization_revenue_monthly(silver_tables(spark, data_dir, as_of))
+
+
+def prescription_duration_by_medicine(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per medicine: prescriptions, how many state a duration, mean and longest duration."""
+    return marts_extra.prescription_duration_by_medicine(silver_tables(spark, data_dir, as_of))
+
+
+def top_medicines_by_specialization(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The three most prescribed medicines within each doctor specialization."""
+    return marts_extra.top_medicines_by_specialization(silver_tables(spark, data_dir, as_of))
+
+
+# Approximate statistics ----------------------------------------------------
+
+
+def approx_billing_quantiles(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Approximate quartiles and upper percentiles of bill amounts."""
+    return approx.approx_billing_quantiles(silver_tables(spark, data_dir, as_of))
+
+
+def approx_distinct_patients_per_doctor(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Estimated distinct patients per doctor."""
+    return approx.approx_distinct_patients_per_doctor(silver_tables(spark, data_dir, as_of))
+
+
+def approx_top_medicines(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Medicines above one percent of prescriptions, with counts."""
+    return approx.approx_top_medicines(silver_tables(spark, data_dir, as_of))
+
+
+# Data quality -----------------------------------------------------------------
+
+
+def reject_reason_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rejected raw rows per table and rule, with their share of the table."""
+    return quality.reject_reason_summary(reject_audit(spark, data_dir, as_of), read_raw(spark, data_dir))
+
+
+def orphan_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per parent-child link: raw child rows whose parent is not a stored silver key."""
+    return quality.orphan_report(read_raw(spark, data_dir), silver_tables(spark, data_dir, as_of))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that arrive more than once in the raw extracts."""
+    return quality.duplicate_key_report(read_raw(spark, data_dir))
+
+
+def cascade_rejections(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Children rejected for a missing parent: parent rejected versus never arrived."""
+    return quality.cascade_rejections(reject_audit(spark, data_dir, as_of), read_raw(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct, length and padding profile of every raw source column."""
+    return quality.column_profile(read_raw(spark, data_dir))
+
+
+def silver_constraint_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Violations of every declared constraint in the stored silver tables."""
+    return quality.silver_constraint_report(silver_tables(spark, data_dir, as_of), as_of)
+
+
+# Landed files -----------------------------------------------------------------
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_files")
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed CSV as text cells: path, record_no, column_no, column_name, value."""
+    return landed_src.cells(landed_src.parse_landed(_landed(spark, data_dir))).select(
+        "path", "record_no", "column_no", "column_name", "value"
+    )
+
+
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: data records, entirely missing records and records kept."""
+    landed = _landed(spark, data_dir)
+    return landed_src.empty_record_counts(landed, landed_src.parse_landed(landed))
+
+
+def tidy_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns each landed file keeps after dropping empty columns, with normalised names."""
+    return landed_src.tidy_columns(landed_src.parse_landed(_landed(spark, data_dir))).orderBy("path", "column_no")
+
+
+def file_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MD5 and byte size of every landed file."""
+    return landed_src.checksums(_landed(spark, data_dir))
+
+
+def extract_tabs(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Land each source tab as a tidy CSV in the warehouse; rows, columns, path and MD5 per file."""
+    wh = silver_warehouse(spark, data_dir, as_of)
+    return ingest.extract_tabs(spark, _landed(spark, data_dir), wh.path("extract"))
+
+
+def bronze_load(spark: SparkSession, data_dir: str, as_of: AsOf = None, refresh: bool = False) -> DataFrame:
+    """Append landed files to bronze by header name; the load manifest."""
+    wh = Warehouse.fresh(spark, "bronze-load")
+    return ingest.bronze_load(spark, _landed(spark, data_dir), wh, refresh)

@@ -20,7 +20,7 @@ from carelake.schemas import TABLES
 from carelake.sources.raw import read_raw
 from carelake.sources.storage import Warehouse
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _SILVER: dict[tuple, tuple[Warehouse, DataFrame]] = {}
 _GOLD: dict[tuple, Warehouse] = {}
 
