@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans import approx, eda, gold, ingest, marts_extra, quality, reconcile
+from carelake.plans import approx, eda, gold, incremental, ingest, marts_extra, quality, reconcile
 from carelake.plans.publish import build_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
 from carelake.sources import landed as landed_src
@@ -24,6 +24,7 @@ from carelake.sources.storage import Warehouse, write_counted
 from carelake.workspace import (
     DEFAULT_RUN_ID,
     gold_tables,
+    named_warehouse,
     silver_load_counts,
     silver_tables,
     silver_warehouse,
@@ -294,3 +295,19 @@ def bronze_load(spark: SparkSession, data_dir: str, as_of: AsOf = None, refresh:
     """Append landed files to bronze by header name; the load manifest."""
     wh = Warehouse.fresh(spark, "bronze-load")
     return ingest.bronze_load(spark, _landed(spark, data_dir), wh, refresh)
+
+
+# Incremental load ---------------------------------------------------------------
+
+
+def silver_incremental_load(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, runs_per_step: int | None = None
+) -> DataFrame:
+    """Load raw extracts into silver one extract run at a time; per-run counts.
+
+    The load state lives in a warehouse kept for this application and data
+    folder, so calling it again resumes at the first unfinished run (and
+    inserts nothing once every run is finished).
+    """
+    wh = named_warehouse(spark, data_dir, "incremental")
+    return incremental.incremental_load(spark, read_raw(spark, data_dir), wh, as_of, runs_per_step=runs_per_step)

@@ -21,19 +21,32 @@ def first_failure(rules: Sequence[tuple[Column, Column | str]]) -> Column:
     return expr
 
 
+# Column of a stored parent holding the extract run in which its key was stored.
+STORED_RUN = "_run"
+
+
 def mark_parent(
     child: DataFrame, child_col: str, parent_keys: DataFrame, parent_col: str, flag: str
 ) -> DataFrame:
     """Add boolean ``flag``: the child's ``child_col`` is a key of ``parent_keys``.
 
     A left join to the distinct parent keys; a NULL child value is not found.
-    Spark sizes the parent at run time and broadcasts it when it is small, or
-    shuffles both sides and splits skewed child partitions otherwise.
+    When the parent carries ``_run`` (the extract run that stored it), the
+    parent counts only if it was stored in the child's run or earlier, which
+    is what a run-by-run load would have seen. Spark sizes the parent at run
+    time and broadcasts it when it is small, or shuffles both sides and splits
+    skewed child partitions otherwise.
     """
-    keys = parent_keys.select(F.col(parent_col).alias(f"_pk_{flag}")).distinct()
+    pk, prun = f"_pk_{flag}", f"_prun_{flag}"
+    if STORED_RUN in parent_keys.columns:
+        keys = parent_keys.groupBy(F.col(parent_col).alias(pk)).agg(F.min(STORED_RUN).alias(prun))
+        joined = child.join(keys, child[child_col] == keys[pk], "left")
+        found = F.col(prun).isNotNull() & (F.col(prun) <= F.col("extracted_at"))
+        return joined.withColumn(flag, F.coalesce(found, F.lit(False))).drop(pk, prun)
+    keys = parent_keys.select(F.col(parent_col).alias(pk)).distinct()
     keys = keys.withColumn(flag, F.lit(True))
-    joined = child.join(keys, child[child_col] == keys[f"_pk_{flag}"], "left")
-    return joined.drop(f"_pk_{flag}").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    joined = child.join(keys, child[child_col] == keys[pk], "left")
+    return joined.drop(pk).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def first_by_order(
@@ -45,7 +58,8 @@ def first_by_order(
     with a map-side partial step, so a key repeated across a third of the input
     is reduced before the shuffle instead of landing in one task.
     """
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c != key])
+    extra = [c for c in values if c != key and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in extra])
     out = df.groupBy(key).agg(F.min(packed).alias("_first"))
     return out.select(
         F.col(key), *[F.col(f"_first.{c}").alias(c) for c in values if c != key]

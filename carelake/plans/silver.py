@@ -303,25 +303,29 @@ AUDIT_SCHEMA = T.StructType(
 AUDIT_COLUMNS = tuple(f.name for f in AUDIT_SCHEMA.fields)
 
 
-def audit_rows(annotated: DataFrame, table: str, run_id: str, run_time: dt.datetime) -> DataFrame:
+def audit_rows(
+    annotated: DataFrame, table: str, run_id: str | Column, run_time: dt.datetime
+) -> DataFrame:
     """Reject-audit rows of one table: raw values as JSON, reason, and a stable id.
 
     Copies of one raw row (same file and line) are each listed; the id hashes
     the run, table, source position and copy number, so a rerun of the same run
-    gives the same ids.
+    gives the same ids. ``run_id`` may be a column (one run per extract).
     """
+    run = F.lit(run_id) if isinstance(run_id, str) else run_id
     rejected = annotated.where(F.col("reason").isNotNull()).select(
+        run.alias("run_id"),
         F.lit(table).alias("table_name"),
         "src_file",
         "src_line",
         F.to_json("raw", {"ignoreNullFields": "false"}).alias("row_data"),
         F.col("reason").alias("error_reason"),
     )
-    numbered = number_copies(rejected, ["table_name", "src_file", "src_line"])
+    numbered = number_copies(rejected, ["run_id", "table_name", "src_file", "src_line"])
     ident = F.sha2(
         F.concat_ws(
             "\u001f",
-            F.lit(run_id),
+            F.col("run_id"),
             F.col("table_name"),
             F.col("src_file"),
             F.col("src_line").cast("string"),
@@ -336,7 +340,7 @@ def audit_rows(annotated: DataFrame, table: str, run_id: str, run_time: dt.datet
         "src_line",
         "row_data",
         "error_reason",
-        F.lit(run_id).alias("run_id"),
+        "run_id",
         F.lit(run_time).cast("timestamp").alias("rejected_at"),
     )
 

@@ -72,3 +72,15 @@ def gold_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | No
 def gold_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     """Stored marts of the newest published set, by name."""
     return read_gold(spark, gold_warehouse(spark, data_dir, as_of))
+
+
+_NAMED: dict[tuple, Warehouse] = {}
+
+
+def named_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+    """A warehouse of this application reserved for one job over ``data_dir`` (kept across calls)."""
+    key = (spark.sparkContext.applicationId, _key(spark, data_dir, None)[1], name)
+    with _LOCK:
+        if key not in _NAMED:
+            _NAMED[key] = Warehouse.fresh(spark, name)
+        return _NAMED[key]
