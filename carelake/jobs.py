@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans import approx, eda, gold, incremental, ingest, marts_extra, quality, reconcile
+from carelake.plans import approx, eda, export, gold, incremental, ingest, marts_extra, quality, reconcile, refresh
 from carelake.plans.publish import build_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
 from carelake.sources import landed as landed_src
@@ -24,6 +24,7 @@ from carelake.sources.storage import Warehouse, write_counted
 from carelake.workspace import (
     DEFAULT_RUN_ID,
     gold_tables,
+    gold_warehouse,
     named_warehouse,
     silver_load_counts,
     silver_tables,
@@ -311,3 +312,25 @@ def silver_incremental_load(
     """
     wh = named_warehouse(spark, data_dir, "incremental")
     return incremental.incremental_load(spark, read_raw(spark, data_dir), wh, as_of, runs_per_step=runs_per_step)
+
+
+# Export and the whole chain ----------------------------------------------------
+
+
+def gold_export(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Export every published mart as header-first CSV; rows and fingerprint per mart."""
+    wh = gold_warehouse(spark, data_dir, as_of)
+    return export.gold_export(spark, gold_tables(spark, data_dir, as_of), wh.path("export"))
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Order-independent fingerprint and row count of each mart as exported."""
+    return export.table_fingerprints(gold_tables(spark, data_dir, as_of))
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, stage: str = "all", as_of: AsOf = None, run_id: str = "refresh"
+) -> DataFrame:
+    """Run extract, bronze, silver, gold and export (or one stage); stored table counts."""
+    wh = named_warehouse(spark, data_dir, "refresh")
+    return refresh.run_refresh(spark, data_dir, wh, stage, as_of, run_id)
