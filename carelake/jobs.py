@@ -15,7 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans import approx, eda, export, gold, incremental, ingest, marts_extra, quality, reconcile, refresh
+from carelake.plans import (
+    approx,
+    eda,
+    export,
+    gold,
+    incremental,
+    ingest,
+    linkage,
+    marts_extra,
+    models,
+    quality,
+    reconcile,
+    refresh,
+)
 from carelake.plans.publish import build_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
 from carelake.sources import landed as landed_src
@@ -334,3 +347,22 @@ def full_refresh(
     """Run extract, bronze, silver, gold and export (or one stage); stored table counts."""
     wh = named_warehouse(spark, data_dir, "refresh")
     return refresh.run_refresh(spark, data_dir, wh, stage, as_of, run_id)
+
+
+# Linkage and learned scores ------------------------------------------------------
+
+
+def patient_record_linkage(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clusters of silver patient records sharing name and birth date or phone number."""
+    return linkage.patient_record_linkage(silver_tables(spark, data_dir, as_of)["patients"])
+
+
+def appointment_outcome_model(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Completion probability of every still-scheduled silver appointment."""
+    scores, _ = models.appointment_outcome_model(silver_tables(spark, data_dir, as_of))
+    return scores
+
+
+def billing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Robust anomaly scores of silver bills in their specialization, method and patient context."""
+    return models.billing_anomaly_scores(silver_tables(spark, data_dir, as_of))
