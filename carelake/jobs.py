@@ -39,6 +39,7 @@ from carelake.workspace import (
     gold_tables,
     gold_warehouse,
     named_warehouse,
+    register_gold,
     silver_load_counts,
     silver_tables,
     silver_warehouse,
@@ -124,7 +125,9 @@ dashboard_summary = _mart("dashboard_summary")
 def gold_build(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Rebuild and publish all thirteen marts; one row per mart with its row count."""
     wh = silver_warehouse(spark, data_dir, as_of)
-    return build_gold(spark, silver_tables(spark, data_dir, as_of), wh, "gold", as_of)
+    counts = build_gold(spark, silver_tables(spark, data_dir, as_of), wh, "gold", as_of)
+    register_gold(spark, data_dir, as_of, wh)
+    return counts
 
 
 # Profiles -------------------------------------------------------------------

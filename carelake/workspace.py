@@ -69,6 +69,12 @@ def gold_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | No
         return _GOLD[key]
 
 
+def register_gold(spark: SparkSession, data_dir: str, as_of: dt.date | str | None, wh: Warehouse) -> None:
+    """Record that ``wh`` holds a published mart set built from this silver."""
+    with _LOCK:
+        _GOLD[_key(spark, data_dir, as_of)] = wh
+
+
 def gold_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     """Stored marts of the newest published set, by name."""
     return read_gold(spark, gold_warehouse(spark, data_dir, as_of))
