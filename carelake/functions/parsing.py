@@ -67,27 +67,41 @@ def missing_to_null(c: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
+# Unicode white space (the White_Space property): ASCII controls, NEL,
+# no-break spaces and every space separator.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_text(c: Column | str) -> Column:
     """Trim leading and trailing white space (Unicode-aware, tabs and newlines too)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
+def _trimmed(c: Column | str, trimmed: bool) -> Column:
+    return _col(c) if trimmed else strip_text(c)
 
 
-def strict_int(c: Column | str) -> Column:
+def strict_int(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed text of an optional sign and ASCII digits as a long; NULL otherwise.
 
-    ``'007'`` and ``' 7 '`` give 7; ``'7.0'``, words and out-of-range values give NULL.
+    ``'007'`` and ``' 7 '`` give 7; ``'7.0'``, words and out-of-range values
+    give NULL. ``trimmed`` says the input is already trimmed.
     """
-    t = strip_text(c)
+    t = _trimmed(c, trimmed)
     return F.when(t.rlike(_INT_RE), t.try_cast("long"))
 
 
-def lenient_int(c: Column | str) -> Column:
+def lenient_int(c: Column | str, trimmed: bool = False) -> Column:
     """Finite decimal text truncated toward zero, as a long; NULL otherwise.
 
     ``'46601.0'`` gives 46601, ``'1e3'`` 1000, ``'-0.5'`` 0; ``'inf'``, ``'1d'`` and
     ``'RX-1'`` give NULL.
     """
-    t = strip_text(c)
+    t = _trimmed(c, trimmed)
     return F.when(t.rlike(_NUM_RE), t.try_cast("decimal(38,18)").try_cast("long"))
 
 
@@ -106,18 +120,18 @@ def _shape(fmt: str) -> str:
     return r"^[0-9]+$"
 
 
-def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
+def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS, trimmed: bool = False) -> Column:
     """First format in ``formats`` matching the whole trimmed text, as a date.
 
     Impossible calendar dates (``2023-02-30``) and trailing junk fail; the time
     of day is dropped.
     """
-    t = strip_text(c)
+    t = _trimmed(c, trimmed)
     tries = [F.when(t.rlike(_shape(f)), F.try_to_timestamp(t, F.lit(f))) for f in formats]
     return F.coalesce(*tries).cast("date")
 
 
-def parse_amount(c: Column | str) -> tuple[Column, Column, Column]:
+def parse_amount(c: Column | str, trimmed: bool = False) -> tuple[Column, Column, Column]:
     """Money text to ``(is_number, is_negative, amount)``.
 
     ``is_number``: the trimmed text is finite decimal text. ``is_negative``: its
@@ -127,7 +141,7 @@ def parse_amount(c: Column | str) -> tuple[Column, Column, Column]:
     places depends only on the third fraction digit, so plain text is cut after
     it before the exact decimal cast.
     """
-    t = strip_text(c)
+    t = _trimmed(c, trimmed)
     is_number = F.coalesce(t.rlike(_NUM_RE), F.lit(False))
     mantissa = F.regexp_extract(t, r"^[+-]?([0-9]*\.?[0-9]*)", 1)
     is_negative = is_number & t.startswith("-") & mantissa.rlike("[1-9]")
@@ -140,9 +154,9 @@ def parse_amount(c: Column | str) -> tuple[Column, Column, Column]:
     return is_number, is_negative, amount
 
 
-def normalize_gender(c: Column | str) -> Column:
+def normalize_gender(c: Column | str, trimmed: bool = False) -> Column:
     """``m``/``male`` to ``M``, ``f``/``female`` to ``F``, anything else (NULL too) ``Other``."""
-    g = F.lower(strip_text(c))
+    g = F.lower(_trimmed(c, trimmed))
     return (
         F.when(g.isin("m", "male"), F.lit("M"))
         .when(g.isin("f", "female"), F.lit("F"))

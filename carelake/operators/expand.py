@@ -26,11 +26,15 @@ def number_copies(
     counted = df.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in others]
     )
-    chunks = counted.withColumn(
+    # Groups up to one chunk are expanded where they are; only larger groups
+    # are cut into chunks and spread before expanding (the aggregation above
+    # is computed once and reused by both branches).
+    small = counted.where(F.col("_n") <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(1), F.col("_n").cast("long"))))
+    big = counted.where(F.col("_n") > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("long")))
     )
-    spread = chunks.repartition(partitions, *group_cols, "_chunk") if partitions else chunks.repartition(*group_cols, "_chunk")
+    spread = big.repartition(partitions, *group_cols, "_chunk") if partitions else big.repartition(*group_cols, "_chunk")
     lo = F.col("_chunk") * chunk + 1
     hi = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
-    out = spread.withColumn(index_col, F.explode(F.sequence(lo, hi)))
-    return out.drop("_n", "_chunk")
+    big_out = spread.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_chunk")
+    return small.unionByName(big_out).drop("_n")

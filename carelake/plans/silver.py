@@ -71,26 +71,36 @@ def as_of_date(as_of: dt.date | str | None) -> dt.date:
     return as_of
 
 
-def _prepare(raw: DataFrame, table: str) -> DataFrame:
+def _prepare(raw: DataFrame, table: str, trim: tuple[str, ...] = ()) -> DataFrame:
+    """Missing tokens as NULL, the raw values as a struct, and ``_t_<c>``: column ``c`` trimmed once."""
     src = with_missing_as_null(raw, table)
     return src.select(
-        *LINEAGE, F.struct(*RAW_COLUMNS[table]).alias("raw"), *RAW_COLUMNS[table]
+        *LINEAGE,
+        F.struct(*RAW_COLUMNS[table]).alias("raw"),
+        *RAW_COLUMNS[table],
+        *[strip_text(c).alias(f"_t_{c}") for c in trim],
     )
 
 
+def _t(c: str) -> Column:
+    return F.col(f"_t_{c}")
+
+
 def _too_long(c: str, table: str) -> Column:
     return F.length(c) > LIMITS[(table, c)]
 
 
 def _finish(s: DataFrame, table: str, typed: list[Column], reason: Column) -> DataFrame:
-    return s.select(*LINEAGE, "raw", *typed, reason.alias("reason"))
+    out = s.select(*LINEAGE, "raw", *typed, reason.alias("reason"))
+    return out
 
 
 def clean_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Annotate raw patients: strict id, parsed birth date not after ``as_of``, lengths."""
     day = F.lit(as_of_date(as_of))
-    s = _prepare(raw, "patients").withColumn("_id", strict_int("patient_id"))
-    s = s.withColumn("_dob", parse_date("dob"))
+    s = _prepare(raw, "patients", ("patient_id", "dob", "gender"))
+    s = s.withColumn("_id", strict_int(_t("patient_id"), trimmed=True))
+    s = s.withColumn("_dob", parse_date(_t("dob"), trimmed=True))
     reason = first_failure(
         [
             (F.col("_id").isNull(), "Invalid patient_id"),
@@ -103,7 +113,7 @@ def clean_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFr
     typed = [
         F.col("_id").alias("patient_id"),
         F.col("name"),
-        normalize_gender("gender").alias("gender"),
+        normalize_gender(_t("gender"), trimmed=True).alias("gender"),
         F.col("_dob").alias("dob"),
         F.col("city"),
         F.col("contact_no"),
@@ -113,8 +123,9 @@ def clean_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFr
 
 def clean_doctors(raw: DataFrame) -> DataFrame:
     """Annotate raw doctors: strict id and experience, required name and specialization."""
-    s = _prepare(raw, "doctors").withColumn("_id", strict_int("doctor_id"))
-    s = s.withColumn("_exp", strict_int("years_experience"))
+    s = _prepare(raw, "doctors", ("doctor_id", "years_experience"))
+    s = s.withColumn("_id", strict_int(_t("doctor_id"), trimmed=True))
+    s = s.withColumn("_exp", strict_int(_t("years_experience"), trimmed=True))
     reason = first_failure(
         [
             (F.col("_id").isNull(), "Invalid doctor_id"),
@@ -142,10 +153,11 @@ def clean_doctors(raw: DataFrame) -> DataFrame:
 
 def clean_appointments(raw: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
     """Annotate raw appointments against silver ``patients`` and ``doctors``."""
-    s = _prepare(raw, "appointments")
-    s = s.withColumn("_id", strict_int("appointment_id"))
-    s = s.withColumn("_pid", strict_int("patient_id")).withColumn("_did", strict_int("doctor_id"))
-    s = s.withColumn("_date", parse_date("appointment_date"))
+    s = _prepare(raw, "appointments", ("appointment_id", "patient_id", "doctor_id", "appointment_date"))
+    s = s.withColumn("_id", strict_int(_t("appointment_id"), trimmed=True))
+    s = s.withColumn("_pid", strict_int(_t("patient_id"), trimmed=True))
+    s = s.withColumn("_did", strict_int(_t("doctor_id"), trimmed=True))
+    s = s.withColumn("_date", parse_date(_t("appointment_date"), trimmed=True))
     s = s.withColumn("_status", capitalize("status"))
     s = mark_parent(s, "_pid", patients, "patient_id", "_p_ok")
     s = mark_parent(s, "_did", doctors, "doctor_id", "_d_ok")
@@ -181,11 +193,11 @@ def clean_appointments(raw: DataFrame, patients: DataFrame, doctors: DataFrame)
 
 def clean_prescriptions(raw: DataFrame, appointments: DataFrame) -> DataFrame:
     """Annotate raw prescriptions against silver ``appointments`` (lenient numeric ids)."""
-    s = _prepare(raw, "prescriptions")
-    s = s.withColumn("_id", lenient_int("prescription_id"))
-    s = s.withColumn("_aid", lenient_int("appointment_id"))
-    s = s.withColumn("_med", F.nullif(strip_text("medicine"), F.lit("")))
-    s = s.withColumn("_dur", lenient_int("duration_days"))
+    s = _prepare(raw, "prescriptions", ("prescription_id", "appointment_id", "medicine", "duration_days"))
+    s = s.withColumn("_id", lenient_int(_t("prescription_id"), trimmed=True))
+    s = s.withColumn("_aid", lenient_int(_t("appointment_id"), trimmed=True))
+    s = s.withColumn("_med", F.nullif(_t("medicine"), F.lit("")))
+    s = s.withColumn("_dur", lenient_int(_t("duration_days"), trimmed=True))
     s = mark_parent(s, "_aid", appointments, "appointment_id", "_a_ok")
     reason = first_failure(
         [
@@ -215,10 +227,11 @@ def clean_prescriptions(raw: DataFrame, appointments: DataFrame) -> DataFrame:
 
 def clean_billing(raw: DataFrame, patients: DataFrame, appointments: DataFrame) -> DataFrame:
     """Annotate raw bills: exact money amounts, parents, status and method."""
-    s = _prepare(raw, "billing")
-    s = s.withColumn("_id", strict_int("bill_id"))
-    s = s.withColumn("_pid", strict_int("patient_id")).withColumn("_aid", strict_int("appointment_id"))
-    is_number, is_negative, amount = parse_amount("amount")
+    s = _prepare(raw, "billing", ("bill_id", "patient_id", "appointment_id", "amount"))
+    s = s.withColumn("_id", strict_int(_t("bill_id"), trimmed=True))
+    s = s.withColumn("_pid", strict_int(_t("patient_id"), trimmed=True))
+    s = s.withColumn("_aid", strict_int(_t("appointment_id"), trimmed=True))
+    is_number, is_negative, amount = parse_amount(_t("amount"), trimmed=True)
     s = s.withColumn("_num", is_number).withColumn("_neg", is_negative).withColumn("_amt", amount)
     s = s.withColumn("_status", capitalize("payment_status"))
     s = mark_parent(s, "_pid", patients, "patient_id", "_p_ok")

@@ -13,6 +13,20 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    A table stored as one large file (one row group) is read by one task, and
+    the row-wise cleaning that follows is CPU-bound; it is redistributed
+    round-robin. Inputs already split into enough partitions, as large inputs
+    are, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
@@ -20,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five raw tables of a data folder, by name."""
-    return {t: read_table(spark, data_dir, t) for t in TABLES}
+    return {t: spread(read_table(spark, data_dir, t)) for t in TABLES}
 
 
 def with_missing_as_null(raw: DataFrame, table: str) -> DataFrame:
