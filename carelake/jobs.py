@@ -369,3 +369,10 @@ def appointment_outcome_model(spark: SparkSession, data_dir: str, as_of: AsOf =
 def billing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Robust anomaly scores of silver bills in their specialization, method and patient context."""
     return models.billing_anomaly_scores(silver_tables(spark, data_dir, as_of))
+
+
+def superseded_versions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Silver appointments and bills whose latest valid raw version says something else."""
+    wh = silver_warehouse(spark, data_dir, as_of)
+    staged = {t: spark.read.parquet(wh.staging(DEFAULT_RUN_ID, t)) for t in quality.TRACKED_FIELDS}
+    return quality.superseded_versions(staged, silver_tables(spark, data_dir, as_of))

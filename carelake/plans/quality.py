@@ -256,3 +256,36 @@ def silver_constraint_report(silver: Tables, as_of: dt.date | str | None = None)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("rule")
+
+
+# Fields whose later versions silver ignores, by table.
+TRACKED_FIELDS = {"appointments": "status", "billing": "payment_status"}
+
+
+def superseded_versions(staged: Tables, silver: Tables) -> DataFrame:
+    """Silver rows whose latest valid raw version carries a different value.
+
+    Silver keeps the first valid row per key, so an appointment stored as
+    Scheduled stays Scheduled after a later extract brings its outcome, and a
+    bill stored as Pending stays Pending after it is re-sent as Paid. Reads
+    the checked rows of a load (``staged``: cleaner output with ``reason``)
+    and the stored silver tables. One row per (table_name, field,
+    stored_value, latest_value) that differ: rows = silver keys affected.
+    """
+    out = None
+    for t, field in TRACKED_FIELDS.items():
+        key = KEYS[t]
+        latest = (
+            staged[t]
+            .where(F.col("reason").isNull())
+            .groupBy(key)
+            .agg(F.max(F.struct("extracted_at", "src_file", "src_line", F.col(field).alias("v"))).alias("_last"))
+            .select(key, F.col("_last.v").alias("latest_value"))
+        )
+        stored = silver[t].select(key, F.col(field).alias("stored_value"))
+        diff = stored.join(latest, key).where(~F.col("stored_value").eqNullSafe(F.col("latest_value")))
+        agg = diff.groupBy("stored_value", "latest_value").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+            F.lit(t).alias("table_name"), F.lit(field).alias("field"), "stored_value", "latest_value", "rows"
+        )
+        out = agg if out is None else out.unionByName(agg)
+    return out.orderBy("table_name", F.desc("rows"))

@@ -271,3 +271,33 @@ def test_clean_all_matches_stored_build(spark, warehouse):
         a = sorted(silver_rows(plans[t], t).collect())
         b = sorted(read_silver(spark, warehouse, t).collect())
         assert a == b
+
+
+def test_superseded_versions(spark, warehouse):
+    from carelake.plans.quality import superseded_versions
+    from carelake.schemas import TABLES
+
+    later = dt.datetime(2024, 3, 1)
+    raw = _raw_set(spark)
+    raw["appointments"] = raw_frame(
+        spark,
+        "appointments",
+        [
+            {"appointment_id": "100", "patient_id": "1", "doctor_id": "7", "appointment_date": "2024-01-01", "status": "Scheduled"},
+            {"appointment_id": "100", "patient_id": "1", "doctor_id": "7", "appointment_date": "2024-01-01", "status": "Completed", "_at": later},
+            {"appointment_id": "102", "patient_id": "1", "doctor_id": "7", "appointment_date": "2024-01-01", "status": "Completed"},
+        ],
+    )
+    raw["billing"] = raw_frame(
+        spark,
+        "billing",
+        [
+            {"bill_id": "5000", "patient_id": "1", "appointment_id": "100", "amount": "1", "payment_status": "Pending"},
+            {"bill_id": "5000", "patient_id": "1", "appointment_id": "100", "amount": "1", "payment_status": "PAID", "_at": later},
+        ],
+    )
+    build_silver(spark, raw, warehouse, AS_OF, "sv")
+    staged = {t: spark.read.parquet(warehouse.staging("sv", t)) for t in ("appointments", "billing")}
+    silver = {t: read_silver(spark, warehouse, t) for t in TABLES}
+    got = sorted(tuple(r) for r in superseded_versions(staged, silver).collect())
+    assert got == [("appointments", "status", "Scheduled", "Completed", 1), ("billing", "payment_status", "Pending", "Paid", 1)]
