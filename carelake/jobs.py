@@ -33,7 +33,7 @@ from carelake.plans.publish import build_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
 from carelake.sources import landed as landed_src
 from carelake.sources.raw import read_raw, read_table
-from carelake.sources.storage import Warehouse, write_counted
+from carelake.sources.storage import Warehouse, write_counted, literal_frame
 from carelake.workspace import (
     DEFAULT_RUN_ID,
     gold_tables,
@@ -163,7 +163,7 @@ def eda_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFr
     rows = []
     for name, fn in eda.ANALYSES.items():
         rows.append((name, write_counted(fn(silver), wh.path("eda", name))))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return literal_frame(spark, rows, REPORT_SCHEMA)
 
 
 # Reconciliation -------------------------------------------------------------

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+from carelake.sources.storage import literal_frame
 
 # Distinct values per bucket that one task sorts when locating a rank.
 _VALUES_PER_BUCKET = 200_000
@@ -76,7 +78,8 @@ def _ranked_values(spark: SparkSession, vc: DataFrame, ranks: Sequence[int]) ->
             if start <= r < start + n:
                 wanted.append((b, r - start, r))
                 break
-    targets = spark.createDataFrame(
+    targets = literal_frame(
+        spark,
         wanted,
         T.StructType(
             [
@@ -86,8 +89,6 @@ def _ranked_values(spark: SparkSession, vc: DataFrame, ranks: Sequence[int]) ->
             ]
         ),
     )
-    from pyspark.sql.window import Window
-
     w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     needed = bucketed.where(F.col("b").isin([t[0] for t in wanted]))
     cum = needed.withColumn("end", F.sum("c").over(w)).withColumn("start", F.col("end") - F.col("c"))
@@ -142,7 +143,7 @@ def box_summary(df: DataFrame, col: str) -> DataFrame:
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     n, (q1, med, q3) = exact_quantiles(values, "x", [0.25, 0.5, 0.75])
     if n == 0:
-        return spark.createDataFrame([(0, None, None, None, None, None, 0, 0)], BOX_SCHEMA)
+        return literal_frame(spark, [(0, None, None, None, None, None, 0, 0)], BOX_SCHEMA)
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
     x = F.col("x")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from carelake.functions.calc import WEEKDAYS, trailing_months_start, weekday_name
 from carelake.operators.stats import box_summary, exact_quantiles, histogram, value_counts
+from carelake.sources.storage import literal_frame
 
 Silver = Mapping[str, DataFrame]
 
@@ -59,7 +60,7 @@ def eda_billing_iqr(silver: Silver) -> DataFrame:
     spark = amounts.sparkSession
     n, (q1, q3) = exact_quantiles(amounts, "amount", [0.25, 0.75])
     if n == 0:
-        return spark.createDataFrame([(None, None, None, None, 0, 0)], IQR_SCHEMA)
+        return literal_frame(spark, [(None, None, None, None, 0, 0)], IQR_SCHEMA)
     iqr = q3 - q1
     upper = q3 + 1.5 * iqr
     out = amounts.agg(F.count_if(F.col("amount") > upper).alias("Outlier_Count"))
@@ -111,6 +112,9 @@ def eda_gender_distribution(silver: Silver) -> DataFrame:
     return value_counts(silver["patients"], "gender")
 
 
+WEEKDAY_SCHEMA = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("weekday", T.StringType())])
+
+
 def eda_appointments_by_weekday(silver: Silver) -> DataFrame:
     """Appointments per weekday, Monday to Sunday; a weekday without any has NULL."""
     spark = silver["appointments"].sparkSession
@@ -120,9 +124,7 @@ def eda_appointments_by_weekday(silver: Silver) -> DataFrame:
         .groupBy(weekday_name(F.col("appointment_date")).alias("weekday"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    frame = spark.createDataFrame(
-        [(i + 1, d) for i, d in enumerate(WEEKDAYS)], "position int, weekday string"
-    )
+    frame = literal_frame(spark, [(i + 1, d) for i, d in enumerate(WEEKDAYS)], WEEKDAY_SCHEMA)
     return frame.join(F.broadcast(counts), "weekday", "left").select("position", "weekday", "n").orderBy("position")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.plans.gold import MARTS, mart_order
+from carelake.sources.storage import literal_frame
 
 NULL_TEXT = "__NA__"
 
@@ -103,10 +104,10 @@ def gold_export(
         n, fp = write_csv_fingerprinted(frame, path)
         results.append((name, n, fp))
     stamp = (run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).strftime("%Y-%m-%dT%H:%M:%S")
-    spark.createDataFrame([(stamp, len(MARTS))], META_SCHEMA).coalesce(1).write.mode("overwrite").option(
+    literal_frame(spark, [(stamp, len(MARTS))], META_SCHEMA).coalesce(1).write.mode("overwrite").option(
         "header", True
     ).csv(f"{out_dir.rstrip('/')}/_meta_refresh")
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    return literal_frame(spark, results, RESULT_SCHEMA)
 
 
 def write_csv_fingerprinted(df: DataFrame, path: str) -> tuple[int, object]:

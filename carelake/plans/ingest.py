@@ -23,7 +23,7 @@ from carelake.sources.landed import (
     tidy_columns,
     tidy_records,
 )
-from carelake.sources.storage import Warehouse, read_if_exists
+from carelake.sources.storage import Warehouse, read_if_exists, literal_frame
 
 
 def _file_key(path: F.Column) -> F.Column:
@@ -173,7 +173,7 @@ def bronze_table(spark: SparkSession, raw: DataFrame | None, wh: Warehouse, tabl
     if landed is not None:
         parts.append(landed.where(F.col("tab") == table).select(*RAW_COLUMNS[table], *LINEAGE))
     if not parts:
-        return spark.createDataFrame([], raw_schema(table))
+        return literal_frame(spark, [], raw_schema(table))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -201,7 +201,7 @@ def bronze_load(spark: SparkSession, landed: DataFrame, wh: Warehouse, refresh:
     sums = checksums(landed).select(F.col("path").alias("file"), F.col("md5").alias("checksum"))
     folders = landed.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct()
     expected = folders.crossJoin(
-        F.broadcast(spark.createDataFrame([(t,) for t in TABLES], "tab string"))
+        F.broadcast(literal_frame(spark, [(t,) for t in TABLES], T.StructType([T.StructField("tab", T.StringType())])))
     ).select(F.concat_ws("/", "folder", F.concat("tab", F.lit(".csv"))).alias("file"), "tab")
     present = landed.select(F.col("path").alias("file"), F.col("tab").alias("landed_tab"))
     failed = verdict.where(F.col("unknown").isNotNull()).select(F.col("path").alias("file"), F.lit(True).alias("failed"))

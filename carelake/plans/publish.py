@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.plans.gold import MARTS, build_mart
-from carelake.sources.storage import Warehouse, read_if_exists, write_counted
+from carelake.sources.storage import Warehouse, read_if_exists, write_counted, literal_frame
 
 PUBLISHED_SCHEMA = T.StructType(
     [
@@ -47,10 +47,10 @@ def build_gold(
     for name in MARTS:
         counts.append((name, write_counted(build_mart(name, silver, as_of), f"{run_path}/{name}")))
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_path, run_id, stamp, len(MARTS))], PUBLISHED_SCHEMA).coalesce(1).write.mode(
+    literal_frame(spark, [(run_path, run_id, stamp, len(MARTS))], PUBLISHED_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(wh.gold_published)
-    return spark.createDataFrame(counts, BUILD_SCHEMA)
+    return literal_frame(spark, counts, BUILD_SCHEMA)
 
 
 def published_run(spark: SparkSession, wh: Warehouse) -> str | None:

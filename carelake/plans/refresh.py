@@ -23,7 +23,7 @@ from carelake.plans.publish import build_gold, published_run, read_gold
 from carelake.plans.silver import build_silver, read_audit, read_silver
 from carelake.schemas import TABLES
 from carelake.sources.raw import read_raw, read_table
-from carelake.sources.storage import Warehouse
+from carelake.sources.storage import Warehouse, literal_frame
 
 STAGES = ("extract", "bronze", "silver", "gold", "export")
 
@@ -83,7 +83,7 @@ def stored_tables(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFram
         gold = read_gold(spark, wh)
         for name in MARTS:
             rows.append(("gold", name, gold[name].count()))
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA).orderBy(
+    return literal_frame(spark, rows, SUMMARY_SCHEMA).orderBy(
         F.array_position(F.array(*[F.lit(x) for x in ("bronze", "silver", "audit", "gold")]), F.col("layer")),
         "table_name",
     )

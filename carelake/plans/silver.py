@@ -34,7 +34,7 @@ from carelake.operators.expand import number_copies
 from carelake.operators.validate import first_by_order, first_failure, insert_if_absent, mark_parent
 from carelake.schemas import KEYS, LINEAGE, RAW_COLUMNS, ROW_ORDER, SILVER_COLUMNS, SILVER_SCHEMAS, TABLES
 from carelake.sources.raw import with_missing_as_null
-from carelake.sources.storage import Warehouse, read_if_exists, write_counted
+from carelake.sources.storage import Warehouse, read_if_exists, write_counted, literal_frame
 
 APPOINTMENT_STATUSES = ("Scheduled", "Completed", "Cancelled")
 PAYMENT_STATUSES = ("Paid", "Pending")
@@ -387,7 +387,7 @@ COUNTS_SCHEMA = T.StructType(
 def read_silver(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     """A stored silver table (empty with its schema if nothing is stored yet)."""
     df = read_if_exists(spark, wh.silver(table), SILVER_SCHEMAS[table])
-    return df if df is not None else spark.createDataFrame([], SILVER_SCHEMAS[table])
+    return df if df is not None else literal_frame(spark, [], SILVER_SCHEMAS[table])
 
 
 def write_audit(audit: DataFrame, wh: Warehouse) -> None:
@@ -403,7 +403,7 @@ def write_audit(audit: DataFrame, wh: Warehouse) -> None:
 def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
     df = read_if_exists(spark, wh.audit)
     if df is None:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
+        return literal_frame(spark, [], AUDIT_SCHEMA)
     return df.select(*AUDIT_COLUMNS)
 
 
@@ -475,4 +475,4 @@ def build_silver(
             futures = {t: pool.submit(_load_table, spark, raw[t], t, wh, as_of, run_id, run_time) for t in todo}
             for t, f in futures.items():
                 results[t] = f.result()
-    return spark.createDataFrame([results[t] for t in TABLES if t in results], COUNTS_SCHEMA)
+    return literal_frame(spark, [results[t] for t in TABLES if t in results], COUNTS_SCHEMA)

@@ -99,7 +99,7 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored table, or an empty frame of ``schema`` when it does not exist yet."""
     df = read_if_exists(spark, path, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return df if df is not None else literal_frame(spark, [], schema)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -119,3 +119,18 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["n"])
+
+
+def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small DataFrame of literal rows, built in the JVM.
+
+    Unlike ``createDataFrame`` on a Python list, no Python worker is needed to
+    decode the rows when the frame is used.
+    """
+    rows = list(rows)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.plans.ingest import LANDED_COLUMNS, bronze_rows, landed_schema
-from carelake.sources.storage import Warehouse, read_if_exists
+from carelake.sources.storage import Warehouse, read_if_exists, literal_frame
 
 LANDED_FILE_SCHEMA = T.StructType(
     [
@@ -91,5 +91,5 @@ def ingest_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     _, log_path = _paths(wh)
     log = read_if_exists(spark, log_path, LOG_SCHEMA)
     if log is None:
-        return spark.createDataFrame([], LOG_SCHEMA).drop("epoch")
+        return literal_frame(spark, [], LOG_SCHEMA).drop("epoch")
     return log.select("file", "table", "rows").orderBy("file")
