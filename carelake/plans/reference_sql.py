@@ -384,6 +384,106 @@ FROM s_prescriptions GROUP BY 1"""
 )
 FILE_CHECKSUM_SQL = "SELECT path, octet_length(encode(content)) AS bytes, md5(content) AS md5 FROM landed_files"
 
+_KEYS = {
+    "patients": "patient_id",
+    "doctors": "doctor_id",
+    "appointments": "appointment_id",
+    "prescriptions": "prescription_id",
+    "billing": "bill_id",
+}
+
+
+def _key_sql(t: str, c: str) -> str:
+    return _lenient(c) if t == "prescriptions" else _strict(c)
+
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, k AS key_value, count(*) AS raw_rows,
+  count(DISTINCT ({", ".join(_RAW[t])})) AS versions, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen
+FROM (SELECT *, {_key_sql(t, _KEYS[t])} AS k FROM {t}) WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2"""
+    for t in _RAW
+)
+
+_MISSING = "({c} IS NULL OR {c} IN " + _TOKENS + ")"
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {_MISSING.format(c=c)}) AS missing,
+  count(DISTINCT CASE WHEN NOT {_MISSING.format(c=c)} THEN {c} END) AS distinct_values,
+  CAST(min(CASE WHEN NOT {_MISSING.format(c=c)} THEN length({c}) END) AS INTEGER) AS min_length,
+  CAST(max(CASE WHEN NOT {_MISSING.format(c=c)} THEN length({c}) END) AS INTEGER) AS max_length,
+  count(*) FILTER (WHERE NOT {_MISSING.format(c=c)} AND regexp_matches({c}, '^{_WS}|{_WS}$')) AS padded
+FROM {t}"""
+    for t in _RAW
+    for c in _RAW[t]
+)
+
+_LINKS = (
+    ("appointments", "patient_id", "s_patients", "patient_id"),
+    ("appointments", "doctor_id", "s_doctors", "doctor_id"),
+    ("prescriptions", "appointment_id", "s_appointments", "appointment_id"),
+    ("billing", "patient_id", "s_patients", "patient_id"),
+    ("billing", "appointment_id", "s_appointments", "appointment_id"),
+)
+ORPHAN_REPORT_SQL = _with(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{child}.{col}' AS link, count(*) AS child_rows, count(*) FILTER (WHERE p.{key} IS NULL) AS orphan_rows,
+  count(DISTINCT CASE WHEN p.{key} IS NULL THEN r.ref END) AS orphan_ids
+FROM (SELECT {_lenient(col) if child == "prescriptions" else _strict(col)} AS ref FROM {child}) r
+LEFT JOIN (SELECT DISTINCT {key} FROM {parent}) p ON r.ref = p.{key} WHERE r.ref IS NOT NULL"""
+        for child, col, parent, key in _LINKS
+    )
+)
+
+_REJECTED = """
+  SELECT 'patients' AS table_name, reason FROM p_chk WHERE reason IS NOT NULL
+  UNION ALL SELECT 'doctors', reason FROM d_chk WHERE reason IS NOT NULL
+  UNION ALL SELECT 'appointments', reason FROM a_chk WHERE reason IS NOT NULL
+  UNION ALL SELECT 'prescriptions', reason FROM r_chk WHERE reason IS NOT NULL
+  UNION ALL SELECT 'billing', reason FROM b_chk WHERE reason IS NOT NULL"""
+REJECT_REASON_SUMMARY_SQL = _with(
+    f"""
+SELECT r.table_name, r.rule, r.rows, r.rows / t.total AS share FROM (
+  SELECT table_name, CASE
+      WHEN regexp_matches(reason, '^Patient -?[0-9]+ not found') THEN regexp_replace(reason, '^Patient -?[0-9]+ ', 'Patient {{id}} ')
+      WHEN regexp_matches(reason, '^Doctor -?[0-9]+ not found') THEN regexp_replace(reason, '^Doctor -?[0-9]+ ', 'Doctor {{id}} ')
+      WHEN regexp_matches(reason, '^Appointment -?[0-9]+ not found') THEN regexp_replace(reason, '^Appointment -?[0-9]+ ', 'Appointment {{id}} ')
+      WHEN starts_with(reason, 'Invalid prescription_id: ') THEN 'Invalid prescription_id: {{raw}}'
+      WHEN starts_with(reason, 'Invalid or missing appointment_id: ') THEN 'Invalid or missing appointment_id: {{raw}}'
+      ELSE reason END AS rule, count(*) AS rows
+  FROM ({_REJECTED}) GROUP BY ALL
+) r JOIN (
+  SELECT 'patients' AS table_name, count(*) AS total FROM patients
+  UNION ALL SELECT 'doctors', count(*) FROM doctors UNION ALL SELECT 'appointments', count(*) FROM appointments
+  UNION ALL SELECT 'prescriptions', count(*) FROM prescriptions UNION ALL SELECT 'billing', count(*) FROM billing
+) t USING (table_name)"""
+)
+
+CASCADE_REJECTIONS_SQL = _with(
+    f"""
+SELECT c.table_name, c.parent_table, CASE WHEN a.parent_id IS NULL THEN 'absent' ELSE 'rejected' END AS cause, count(*) AS rows
+FROM (
+  SELECT table_name,
+    CASE WHEN regexp_matches(reason, '^Patient -?[0-9]+ not found') THEN 'patients'
+         WHEN regexp_matches(reason, '^Doctor -?[0-9]+ not found') THEN 'doctors'
+         WHEN regexp_matches(reason, '^Appointment -?[0-9]+ not found') THEN 'appointments'
+         WHEN starts_with(reason, 'Invalid or missing appointment_id: ') THEN 'appointments' END AS parent_table,
+    CASE WHEN starts_with(reason, 'Invalid or missing appointment_id: ')
+         THEN {_lenient("substr(reason, 36)")}
+         ELSE TRY_CAST(regexp_extract(reason, '^[A-Za-z]+ (-?[0-9]+) not found', 1) AS BIGINT) END AS parent_id
+  FROM ({_REJECTED})
+) c
+LEFT JOIN (
+  SELECT DISTINCT * FROM (
+    SELECT 'patients' AS parent_table, {_strict("patient_id")} AS parent_id FROM patients
+    UNION ALL SELECT 'doctors', {_strict("doctor_id")} FROM doctors
+    UNION ALL SELECT 'appointments', {_strict("appointment_id")} FROM appointments
+  ) WHERE parent_id IS NOT NULL
+) a USING (parent_table, parent_id)
+WHERE c.parent_table IS NOT NULL AND c.parent_id IS NOT NULL
+GROUP BY ALL"""
+)
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "silver_patients": SILVER_PATIENTS_SQL,
@@ -415,4 +515,9 @@ REFERENCE_SQL = {
     "specialization_revenue_monthly": SPECIALIZATION_REVENUE_MONTHLY_SQL,
     "prescription_duration_by_medicine": PRESCRIPTION_DURATION_BY_MEDICINE_SQL,
     "file_checksum": FILE_CHECKSUM_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "orphan_report": ORPHAN_REPORT_SQL,
+    "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
+    "cascade_rejections": CASCADE_REJECTIONS_SQL,
 }
