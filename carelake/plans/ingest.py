@@ -187,9 +187,10 @@ def bronze_load(spark: SparkSession, landed: DataFrame, wh: Warehouse, refresh:
     of the five tabs. A present file is 'loaded' (0-byte and header-only files
     with 0 rows) or 'failed' when a column matches no bronze column; an absent
     one is 'missing_file' with 0 rows and no checksum. Every tab is written in
-    one pass, partitioned by tab; ``refresh`` replaces what earlier loads
-    landed instead of appending. The manifest is written (overwritten) to the
-    warehouse and returned.
+    one pass, partitioned by tab. The warehouse's bronze holds landed rows
+    only (``bronze_table`` adds the raw tables a caller passes); ``refresh``
+    empties it first, so only this load's rows remain, instead of appending.
+    The manifest is written (overwritten) to the warehouse and returned.
     """
     rows, verdict = bronze_rows(landed)
     target = wh.path("bronze", "landed")
