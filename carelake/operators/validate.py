@@ -24,29 +24,47 @@ def first_failure(rules: Sequence[tuple[Column, Column | str]]) -> Column:
 # Column of a stored parent holding the extract run in which its key was stored.
 STORED_RUN = "_run"
 
+# Buckets over which child rows without a key are spread in a shuffled join.
+NULL_KEY_SPREAD = 1024
+
+
+def _null_salt(child: DataFrame, child_col: str) -> Column:
+    """0 for rows with a key; a bucket from the source position for rows without one.
+
+    Joining on (key, salt) keeps every keyed row's match, while rows whose key
+    is NULL (they can never match) no longer all hash to the same partition.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in ("src_file", "src_line") if c in child.columns]), F.lit(NULL_KEY_SPREAD))
+    return F.when(F.col(child_col).isNull(), spread).otherwise(F.lit(0))
+
 
 def mark_parent(
     child: DataFrame, child_col: str, parent_keys: DataFrame, parent_col: str, flag: str
 ) -> DataFrame:
     """Add boolean ``flag``: the child's ``child_col`` is a key of ``parent_keys``.
 
-    A left join to the distinct parent keys; a NULL child value is not found.
+    A left join to the distinct parent keys; a NULL child value is not found
+    (and is spread over many tasks rather than hashed to one).
     When the parent carries ``_run`` (the extract run that stored it), the
     parent counts only if it was stored in the child's run or earlier, which
     is what a run-by-run load would have seen. Spark sizes the parent at run
     time and broadcasts it when it is small, or shuffles both sides and splits
     skewed child partitions otherwise.
     """
-    pk, prun = f"_pk_{flag}", f"_prun_{flag}"
+    pk, prun, salt = f"_pk_{flag}", f"_prun_{flag}", f"_salt_{flag}"
+    salted = child.withColumn(salt, _null_salt(child, child_col))
     if STORED_RUN in parent_keys.columns:
         keys = parent_keys.groupBy(F.col(parent_col).alias(pk)).agg(F.min(STORED_RUN).alias(prun))
-        joined = child.join(keys, child[child_col] == keys[pk], "left")
+        keys = keys.withColumn(f"{salt}_p", F.lit(0).cast("long"))
+        cond = (salted[child_col] == keys[pk]) & (salted[salt] == keys[f"{salt}_p"])
+        joined = salted.join(keys, cond, "left")
         found = F.col(prun).isNotNull() & (F.col(prun) <= F.col("extracted_at"))
-        return joined.withColumn(flag, F.coalesce(found, F.lit(False))).drop(pk, prun)
+        return joined.withColumn(flag, F.coalesce(found, F.lit(False))).drop(pk, prun, salt, f"{salt}_p")
     keys = parent_keys.select(F.col(parent_col).alias(pk)).distinct()
-    keys = keys.withColumn(flag, F.lit(True))
-    joined = child.join(keys, child[child_col] == keys[pk], "left")
-    return joined.drop(pk).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    keys = keys.withColumn(flag, F.lit(True)).withColumn(f"{salt}_p", F.lit(0).cast("long"))
+    cond = (salted[child_col] == keys[pk]) & (salted[salt] == keys[f"{salt}_p"])
+    joined = salted.join(keys, cond, "left")
+    return joined.drop(pk, salt, f"{salt}_p").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def first_by_order(
