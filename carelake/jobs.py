@@ -10,6 +10,7 @@ to today.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,9 +161,13 @@ def eda_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFr
     """Compute and store all ten profiles; one row per analysis with its row count."""
     wh = silver_warehouse(spark, data_dir, as_of)
     silver = silver_tables(spark, data_dir, as_of)
-    rows = []
-    for name, fn in eda.ANALYSES.items():
-        rows.append((name, write_counted(fn(silver), wh.path("eda", name))))
+
+    def store(item) -> tuple[str, int]:
+        name, fn = item
+        return name, write_counted(fn(silver), wh.path("eda", name))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(store, eda.ANALYSES.items()))
     return literal_frame(spark, rows, REPORT_SCHEMA)
 
 

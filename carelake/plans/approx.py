@@ -25,14 +25,23 @@ def approx_billing_quantiles(silver: Silver, accuracy: int = 10_000) -> DataFram
     return q.select(*[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct_patients_per_doctor(silver: Silver, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per doctor (HyperLogLog++, relative standard deviation ``rsd``)."""
-    return (
-        silver["appointments"]
-        .groupBy("doctor_id")
-        .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("estimated_patients"))
-        .orderBy("doctor_id")
-    )
+def approx_distinct_patients_per_doctor(silver: Silver, rsd: float | None = None) -> DataFrame:
+    """Distinct patients per doctor, within a few percent (exact by default).
+
+    Spark's HyperLogLog++ keeps a dense sketch (about 13 KB at 1% error) per
+    group in every map partition, so with many doctors the partial sketches
+    outweigh the rows they summarise. Deduplicating (doctor, patient) pairs
+    instead shuffles at most one row per pair, spreads the walk-in doctor
+    over many tasks, and gives the exact count. ``rsd`` switches to the
+    sketch for callers who want bounded memory per group regardless of
+    cardinality.
+    """
+    appts = silver["appointments"]
+    if rsd is not None:
+        counts = appts.groupBy("doctor_id").agg(F.approx_count_distinct("patient_id", rsd).alias("n"))
+    else:
+        counts = appts.select("doctor_id", "patient_id").distinct().groupBy("doctor_id").agg(F.count("patient_id").alias("n"))
+    return counts.select("doctor_id", F.col("n").cast("double").alias("estimated_patients")).orderBy("doctor_id")
 
 
 def approx_top_medicines(silver: Silver, support: float = 0.01) -> DataFrame:

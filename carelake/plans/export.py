@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -97,12 +98,14 @@ def gold_export(
     written and fingerprint per mart.
     """
     caps = caps or {}
-    results = []
-    for name in MARTS:
+
+    def write(name: str) -> tuple:
         frame = export_frame(name, gold[name], caps.get(name) or None)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        n, fp = write_csv_fingerprinted(frame, path)
-        results.append((name, n, fp))
+        n, fp = write_csv_fingerprinted(frame, f"{out_dir.rstrip('/')}/{name}")
+        return name, n, fp
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(write, MARTS))
     stamp = (run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).strftime("%Y-%m-%dT%H:%M:%S")
     literal_frame(spark, [(stamp, len(MARTS))], META_SCHEMA).coalesce(1).write.mode("overwrite").option(
         "header", True

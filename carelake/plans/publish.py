@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,13 @@ def build_gold(
     Returns one row per mart: table_name, rows.
     """
     run_path = wh.gold_run(f"{run_id}-{uuid.uuid4().hex[:12]}")
-    counts = []
-    for name in MARTS:
-        counts.append((name, write_counted(build_mart(name, silver, as_of), f"{run_path}/{name}")))
+
+    def write(name: str) -> tuple[str, int]:
+        return name, write_counted(build_mart(name, silver, as_of), f"{run_path}/{name}")
+
+    # The marts are independent jobs; a few run at once to keep executors busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(write, MARTS))
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     literal_frame(spark, [(run_path, run_id, stamp, len(MARTS))], PUBLISHED_SCHEMA).coalesce(1).write.mode(
         "append"
