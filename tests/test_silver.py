@@ -2,7 +2,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from carelake.plans.silver import (
     build_silver,

@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.operators import stats
 from carelake.operators.expand import number_copies
