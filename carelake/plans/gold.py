@@ -33,6 +33,24 @@ def _bills(silver: Silver, status: str) -> DataFrame:
     return silver["billing"].where(F.col("payment_status") == status)
 
 
+# Optional entry of the silver mapping: paid amounts per (doctor_id,
+# month_year), precomputed once when several marts are built together.
+PAID_BY_DOCTOR_MONTH = "paid_by_doctor_month"
+
+
+def paid_by_doctor_month(silver: Silver) -> DataFrame:
+    """Paid amounts per doctor and month of the billed appointment: (doctor_id, month_year, amount).
+
+    The only join of the large billing and appointment tables that the
+    revenue marts need; its result has one row per doctor and month.
+    """
+    if PAID_BY_DOCTOR_MONTH in silver:
+        return silver[PAID_BY_DOCTOR_MONTH]
+    paid = _bills(silver, "Paid").select("appointment_id", "amount")
+    appts = silver["appointments"].select("appointment_id", "doctor_id", month_start(F.col("appointment_date")).alias("month_year"))
+    return paid.join(appts, "appointment_id").groupBy("doctor_id", "month_year").agg(F.sum("amount").alias("amount"))
+
+
 def paid_by_doctor(silver: Silver) -> DataFrame:
     """Paid amounts per doctor of the billed appointment: (doctor_id, amount)."""
     paid = _bills(silver, "Paid").select("appointment_id", "amount")
@@ -43,8 +61,9 @@ def paid_by_doctor(silver: Silver) -> DataFrame:
 def revenue_by_department(silver: Silver) -> DataFrame:
     """Paid revenue per doctor specialization (named ``department``)."""
     docs = silver["doctors"].select("doctor_id", F.col("specialization").alias("department"))
+    per_doctor = paid_by_doctor_month(silver).groupBy("doctor_id").agg(F.sum("amount").alias("amount"))
     return (
-        paid_by_doctor(silver)
+        per_doctor
         .join(docs, "doctor_id")
         .groupBy("department")
         .agg(_money(F.sum("amount")).alias("total_revenue"))
@@ -67,13 +86,7 @@ def total_revenue(silver: Silver) -> DataFrame:
 
 def revenue_monthly(silver: Silver) -> DataFrame:
     """Paid revenue per month of the billed appointment, oldest first."""
-    paid = _bills(silver, "Paid").select("appointment_id", "amount")
-    appts = silver["appointments"].select("appointment_id", "appointment_date")
-    return (
-        paid.join(appts, "appointment_id")
-        .groupBy(month_start(F.col("appointment_date")).alias("month_year"))
-        .agg(_money(F.sum("amount")).alias("total_revenue"))
-    )
+    return paid_by_doctor_month(silver).groupBy("month_year").agg(_money(F.sum("amount")).alias("total_revenue"))
 
 
 def _utilization(silver: Silver, key: str, dim: str, name_col: str) -> DataFrame:

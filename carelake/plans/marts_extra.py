@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carelake.functions.calc import month_start
+from carelake.plans.gold import paid_by_doctor_month
 
 Silver = Mapping[str, DataFrame]
 MONEY = "decimal(18,2)"
@@ -60,9 +61,7 @@ def specialization_revenue_monthly(silver: Silver) -> DataFrame:
     Bills are summed per (doctor, month) before the doctor dimension is
     joined, so the fact side is reduced map-side first.
     """
-    paid = silver["billing"].where(F.col("payment_status") == "Paid").select("appointment_id", "amount")
-    appts = silver["appointments"].select("appointment_id", "doctor_id", month_start(F.col("appointment_date")).alias("month_year"))
-    per_doctor = paid.join(appts, "appointment_id").groupBy("doctor_id", "month_year").agg(F.sum("amount").alias("amount"))
+    per_doctor = paid_by_doctor_month(silver)
     docs = silver["doctors"].select("doctor_id", F.col("specialization").alias("department"))
     return (
         per_doctor.join(docs, "doctor_id")

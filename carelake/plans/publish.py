@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans.gold import MARTS, build_mart
+from carelake.plans.gold import MARTS, PAID_BY_DOCTOR_MONTH, build_mart, paid_by_doctor_month
 from carelake.sources.storage import Warehouse, read_if_exists, write_counted, literal_frame
 
 PUBLISHED_SCHEMA = T.StructType(
@@ -44,6 +44,11 @@ def build_gold(
     Returns one row per mart: table_name, rows.
     """
     run_path = wh.gold_run(f"{run_id}-{uuid.uuid4().hex[:12]}")
+    # Revenue marts share one join of bills to appointments; it is stored
+    # once per build (one row per doctor and month) and read by each of them.
+    shared_path = f"{run_path}/_{PAID_BY_DOCTOR_MONTH}"
+    paid_by_doctor_month(silver).write.mode("overwrite").parquet(shared_path)
+    silver = {**silver, PAID_BY_DOCTOR_MONTH: spark.read.parquet(shared_path)}
 
     def write(name: str) -> tuple[str, int]:
         return name, write_counted(build_mart(name, silver, as_of), f"{run_path}/{name}")
