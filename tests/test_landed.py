@@ -105,3 +105,16 @@ def test_bronze_load_manifest(spark, warehouse):
     assert [p["patient_id"] for p in pats] == ["1", "2", "3"]
     assert pats[0]["src_file"] == FILES[0][0] and pats[0]["extracted_at"] == LANDED
     assert pats[1]["dob"] is None and pats[2]["gender"] is None
+
+
+def test_unnamed_headers_get_positions(spark):
+    # Made-up landed file: unnamed columns that hold data are kept and named by position.
+    content = "a,,nan,None,   , b ,empty\n1,2,3,4,5,6,\n"
+    landed = spark.createDataFrame(
+        [("landing/x/y/2025-01-06/patients.csv", "patients", LANDED, content)],
+        "path string, tab string, landed_at timestamp, content string",
+    )
+    cols = tidy_columns(parse_landed(landed)).orderBy("tidy_no").collect()
+    assert [(c["column_no"], c["tidy_name"]) for c in cols] == [
+        (1, "a"), (2, "col_1"), (3, "col_2"), (4, "col_3"), (5, ""), (6, "b"),
+    ]
