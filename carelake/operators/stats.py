@@ -173,26 +173,18 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """
     spark = df.sparkSession
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("mn"), F.max("x").alias("mx")).where(
-        F.col("mn").isNotNull()
-    )
-    lo = F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn"))
-    hi = F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx"))
-    bounds = bounds.select(lo.alias("lo"), hi.alias("hi")).withColumn(
-        "w", (F.col("hi") - F.col("lo")) / bins
-    )
-    b = F.broadcast(bounds)
-    binned = values.crossJoin(b).select(
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
-        .cast("int")
-        .alias("bin")
-    )
+    mn = values.select(F.min("x")).scalar()
+    mx = values.select(F.max("x")).scalar()
+    lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
+    hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
+    w = (hi - lo) / bins
+    binned = values.select(F.least(F.floor((F.col("x") - lo) / w) + 1, F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(b)
+    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(mn.isNotNull())
     out = frame.join(counts, "bin", "left").select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+        (lo + (F.col("bin") - 1) * w).alias("lower"),
+        (lo + F.col("bin") * w).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
     return out.orderBy("bin")

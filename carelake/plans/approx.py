@@ -54,10 +54,9 @@ def approx_top_medicines(silver: Silver, support: float = 0.01) -> DataFrame:
     """
     rx = silver["prescriptions"]
     counts = rx.groupBy(F.col("medicine").alias("medicine_name")).agg(F.count(F.lit(1)).alias("estimated_count"))
-    total = rx.agg(F.count(F.lit(1)).alias("n"))
+    total = rx.select(F.count(F.lit(1))).scalar()
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("estimated_count") >= F.col("n") * support)
+        counts.where(F.col("estimated_count") >= total * support)
         .select("medicine_name", F.col("estimated_count").cast("long"))
         .orderBy(F.desc("estimated_count"), "medicine_name")
     )

@@ -84,10 +84,8 @@ def eda_daily_appointments(silver: Silver, months: int = 6) -> DataFrame:
     appts = silver["appointments"]
     col = resolve_column(appts, DATE_COLUMNS)
     days = appts.select(F.col(col).cast("date").alias("day")).where(F.col("day").isNotNull())
-    window = days.agg(F.max("day").alias("latest")).select(
-        trailing_months_start(F.col("latest"), months).alias("start"), "latest"
-    )
-    inside = days.crossJoin(F.broadcast(window)).where(F.col("day").between(F.col("start"), F.col("latest")))
+    latest = days.select(F.max("day")).scalar()
+    inside = days.where(F.col("day").between(trailing_months_start(latest, months), latest))
     return inside.groupBy("day").agg(F.count(F.lit(1)).alias("appointments")).orderBy("day")
 
 

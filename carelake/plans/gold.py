@@ -191,26 +191,23 @@ def total_patients(silver: Silver) -> DataFrame:
 
 def dashboard_summary(silver: Silver) -> DataFrame:
     """One KPI row; counts and revenues are 0 on empty input, only the rate can be NULL."""
-    p = silver["patients"].agg(F.count(F.lit(1)).alias("total_patients"))
-    d = silver["doctors"].agg(F.count(F.lit(1)).alias("total_doctors"))
-    a = silver["appointments"].agg(
-        F.count(F.lit(1)).alias("total_appointments"),
-        F.count_if(F.col("status") == "Completed").alias("completed_appointments"),
-    )
-    b = silver["billing"].agg(
-        F.sum(F.when(F.col("payment_status") == "Paid", F.col("amount"))).alias("paid"),
-        F.sum(F.when(F.col("payment_status") == "Pending", F.col("amount"))).alias("pending"),
-    )
-    row = p.crossJoin(F.broadcast(d)).crossJoin(F.broadcast(a)).crossJoin(F.broadcast(b))
-    completed = F.coalesce(F.col("completed_appointments"), F.lit(0)).cast("long")
-    return row.select(
-        F.col("total_patients").cast("long"),
-        F.col("total_doctors").cast("long"),
-        F.col("total_appointments").cast("long"),
+    # Each value is a scalar subquery; Spark merges those over the same table
+    # into one scan (appointments once, billing once).
+    def one(table: str, agg: F.Column) -> F.Column:
+        return silver[table].select(agg).scalar()
+
+    appts_total = one("appointments", F.count(F.lit(1)))
+    completed = F.coalesce(one("appointments", F.count_if(F.col("status") == "Completed")), F.lit(0)).cast("long")
+    paid = one("billing", F.sum(F.when(F.col("payment_status") == "Paid", F.col("amount"))))
+    pending = one("billing", F.sum(F.when(F.col("payment_status") == "Pending", F.col("amount"))))
+    return silver["patients"].sparkSession.range(1).select(
+        one("patients", F.count(F.lit(1))).cast("long").alias("total_patients"),
+        one("doctors", F.count(F.lit(1))).cast("long").alias("total_doctors"),
+        appts_total.cast("long").alias("total_appointments"),
         completed.alias("completed_appointments"),
-        completion_rate(completed, F.col("total_appointments")).alias("completion_rate"),
-        _money(F.coalesce(F.col("paid"), F.lit(0))).alias("total_revenue"),
-        _money(F.coalesce(F.col("pending"), F.lit(0))).alias("pending_revenue"),
+        completion_rate(completed, appts_total).alias("completion_rate"),
+        _money(F.coalesce(paid, F.lit(0))).alias("total_revenue"),
+        _money(F.coalesce(pending, F.lit(0))).alias("pending_revenue"),
     )
 
 

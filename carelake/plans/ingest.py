@@ -201,9 +201,9 @@ def bronze_load(spark: SparkSession, landed: DataFrame, wh: Warehouse, refresh:
     loaded = stored.groupBy(F.col("src_file").alias("file")).agg(F.count(F.lit(1)).alias("n"))
     sums = checksums(landed).select(F.col("path").alias("file"), F.col("md5").alias("checksum"))
     folders = landed.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct()
-    expected = folders.crossJoin(
-        F.broadcast(literal_frame(spark, [(t,) for t in TABLES], T.StructType([T.StructField("tab", T.StringType())])))
-    ).select(F.concat_ws("/", "folder", F.concat("tab", F.lit(".csv"))).alias("file"), "tab")
+    expected = folders.select("folder", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("tab")).select(
+        F.concat_ws("/", "folder", F.concat("tab", F.lit(".csv"))).alias("file"), "tab"
+    )
     present = landed.select(F.col("path").alias("file"), F.col("tab").alias("landed_tab"))
     failed = verdict.where(F.col("unknown").isNotNull()).select(F.col("path").alias("file"), F.lit(True).alias("failed"))
     m = (

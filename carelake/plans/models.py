@@ -31,7 +31,7 @@ def _holdout(c: F.Column, fraction: float) -> F.Column:
 def completion_features(silver: Silver, train: DataFrame) -> tuple[DataFrame, list[str]]:
     """Appointments with numeric features; rates are smoothed target means over ``train``."""
     appts = silver["appointments"]
-    overall = train.agg(F.avg("label").alias("p0"))
+    overall = train.select(F.avg("label")).scalar()
     feats = appts.join(
         silver["doctors"].select("doctor_id", F.coalesce("specialization", F.lit("?")).alias("specialization")),
         "doctor_id",
@@ -40,7 +40,7 @@ def completion_features(silver: Silver, train: DataFrame) -> tuple[DataFrame, li
     for key in ("doctor_id", "patient_id"):
         rate = train.groupBy(key).agg(F.sum("label").alias(f"{key}_pos"), F.count(F.lit(1)).alias(f"{key}_n"))
         feats = feats.join(rate, key, "left")
-    feats = feats.crossJoin(F.broadcast(overall))
+    feats = feats.withColumn("p0", overall)
     cols = []
     for key in ("doctor_id", "patient_id"):
         pos = F.coalesce(F.col(f"{key}_pos"), F.lit(0.0))
@@ -125,8 +125,10 @@ def billing_anomaly_scores(silver: Silver, threshold: float = 3.5) -> DataFrame:
 
     ctx = robust(b, ["ctx_spec", "ctx_method"], "ctx")
     pat = robust(b, ["patient_id"], "pat")
-    glob = robust(b.withColumn("_all", F.lit(1)), ["_all"], "all").drop("_all")
-    s = b.join(ctx, ["ctx_spec", "ctx_method"], "left").join(pat, ["patient_id"], "left").crossJoin(F.broadcast(glob))
+    all_med = b.select(F.percentile_approx("x", 0.5, 1000)).scalar()
+    all_mad = b.select(F.percentile_approx(F.abs(F.col("x") - all_med), 0.5, 1000)).scalar()
+    s = b.join(ctx, ["ctx_spec", "ctx_method"], "left").join(pat, ["patient_id"], "left")
+    s = s.withColumn("all_med", all_med).withColumn("all_mad", all_mad).withColumn("all_n", F.lit(1))
 
     def z(name: str, min_n: int) -> F.Column:
         scale = F.greatest(F.col(f"{name}_mad") * 1.4826, F.lit(1e-6))

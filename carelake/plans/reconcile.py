@@ -32,7 +32,12 @@ def _result(df: DataFrame, check: str, key=None) -> DataFrame:
 
 
 def _pair(silver_value: DataFrame, gold_value: DataFrame, check: str) -> DataFrame:
-    return _result(silver_value.crossJoin(F.broadcast(gold_value)), check)
+    """One row from two one-value aggregates, each evaluated as a scalar subquery."""
+    spark = silver_value.sparkSession
+    row = spark.range(1).select(
+        silver_value.scalar().alias("silver_value"), gold_value.scalar().alias("gold_value")
+    )
+    return _result(row, check)
 
 
 def reconcile_patients(silver: Tables, gold: Tables) -> DataFrame:
@@ -61,9 +66,9 @@ def reconcile_completed(silver: Tables, gold: Tables) -> DataFrame:
 def reconcile_billed(silver: Tables, gold: Tables) -> DataFrame:
     """All silver amounts against stored pending amounts plus stored paid revenue."""
     s = silver["billing"].agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("silver_value"))
-    pending = gold["outstanding_revenue"].agg(F.coalesce(F.sum("pending_amount"), F.lit(0)).alias("p"))
-    paid = gold["total_revenue"].agg(F.coalesce(F.sum("total_revenue"), F.lit(0)).alias("t"))
-    g = pending.crossJoin(paid).select((F.col("p") + F.col("t")).alias("gold_value"))
+    pending = gold["outstanding_revenue"].select(F.coalesce(F.sum("pending_amount"), F.lit(0))).scalar()
+    paid = gold["total_revenue"].select(F.coalesce(F.sum("total_revenue"), F.lit(0))).scalar()
+    g = s.sparkSession.range(1).select((pending + paid).alias("gold_value"))
     return _pair(s, g, "billed")
 
 
