@@ -28,6 +28,13 @@ STORED_RUN = "_run"
 NULL_KEY_SPREAD = 1024
 
 
+def _zero_from(key: str) -> Column:
+    """0 for every parent key, computed from the key so that the optimizer keeps
+    the salt as a join key (a literal 0 would be folded into a filter and the
+    shuffle would partition by the key alone)."""
+    return F.pmod(F.col(key), F.lit(1)).cast("long")
+
+
 def _null_salt(child: DataFrame, child_col: str) -> Column:
     """0 for rows with a key; a bucket from the source position for rows without one.
 
@@ -55,13 +62,13 @@ def mark_parent(
     salted = child.withColumn(salt, _null_salt(child, child_col))
     if STORED_RUN in parent_keys.columns:
         keys = parent_keys.groupBy(F.col(parent_col).alias(pk)).agg(F.min(STORED_RUN).alias(prun))
-        keys = keys.withColumn(f"{salt}_p", F.lit(0).cast("long"))
+        keys = keys.withColumn(f"{salt}_p", _zero_from(pk))
         cond = (salted[child_col] == keys[pk]) & (salted[salt] == keys[f"{salt}_p"])
         joined = salted.join(keys, cond, "left")
         found = F.col(prun).isNotNull() & (F.col(prun) <= F.col("extracted_at"))
         return joined.withColumn(flag, F.coalesce(found, F.lit(False))).drop(pk, prun, salt, f"{salt}_p")
     keys = parent_keys.select(F.col(parent_col).alias(pk)).distinct()
-    keys = keys.withColumn(flag, F.lit(True)).withColumn(f"{salt}_p", F.lit(0).cast("long"))
+    keys = keys.withColumn(flag, F.lit(True)).withColumn(f"{salt}_p", _zero_from(pk))
     cond = (salted[child_col] == keys[pk]) & (salted[salt] == keys[f"{salt}_p"])
     joined = salted.join(keys, cond, "left")
     return joined.drop(pk, salt, f"{salt}_p").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
