@@ -54,3 +54,21 @@ def test_paid_filter_and_columns_reach_the_scan(stored):
 def test_top_n_is_limited_before_the_shuffle(stored):
     text = plan(gold.doctor_performance(stored))
     assert "WindowGroupLimit" in text
+
+
+def test_rows_without_parent_key_spread_in_shuffled_joins(spark):
+    from carelake.operators.validate import mark_parent
+
+    child = spark.createDataFrame([(i if i % 3 else None, "f", i) for i in range(300)], "k long, src_file string, src_line long")
+    parent = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "k long")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = mark_parent(child, "k", parent, "k", "ok")
+        text = plan(out)
+        rows = out.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(k#" in line]
+    assert exchanges and all("_salt_ok" in line for line in exchanges)
+    assert sum(r["ok"] for r in rows) == 100
