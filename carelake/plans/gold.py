@@ -61,7 +61,10 @@ def paid_by_doctor(silver: Silver) -> DataFrame:
 def revenue_by_department(silver: Silver) -> DataFrame:
     """Paid revenue per doctor specialization (named ``department``)."""
     docs = silver["doctors"].select("doctor_id", F.col("specialization").alias("department"))
-    per_doctor = paid_by_doctor_month(silver).groupBy("doctor_id").agg(F.sum("amount").alias("amount"))
+    if PAID_BY_DOCTOR_MONTH in silver:
+        per_doctor = silver[PAID_BY_DOCTOR_MONTH].groupBy("doctor_id").agg(F.sum("amount").alias("amount"))
+    else:
+        per_doctor = paid_by_doctor(silver)
     return (
         per_doctor
         .join(docs, "doctor_id")
@@ -86,7 +89,13 @@ def total_revenue(silver: Silver) -> DataFrame:
 
 def revenue_monthly(silver: Silver) -> DataFrame:
     """Paid revenue per month of the billed appointment, oldest first."""
-    return paid_by_doctor_month(silver).groupBy("month_year").agg(_money(F.sum("amount")).alias("total_revenue"))
+    if PAID_BY_DOCTOR_MONTH in silver:
+        monthly = silver[PAID_BY_DOCTOR_MONTH]
+    else:
+        paid = _bills(silver, "Paid").select("appointment_id", "amount")
+        appts = silver["appointments"].select("appointment_id", month_start(F.col("appointment_date")).alias("month_year"))
+        monthly = paid.join(appts, "appointment_id")
+    return monthly.groupBy("month_year").agg(_money(F.sum("amount")).alias("total_revenue"))
 
 
 def _utilization(silver: Silver, key: str, dim: str, name_col: str) -> DataFrame:
