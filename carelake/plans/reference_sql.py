@@ -484,6 +484,24 @@ GROUP BY ALL"""
 )
 
 
+SUPERSEDED_VERSIONS_SQL = _with(
+    """
+SELECT 'appointments' AS table_name, 'status' AS field, s.status AS stored_value, l.astatus AS latest_value, count(*) AS rows
+FROM s_appointments s JOIN (
+  SELECT aid, astatus FROM a_chk WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY aid ORDER BY extracted_at DESC, src_file DESC, src_line DESC) = 1
+) l ON s.appointment_id = l.aid
+WHERE s.status IS DISTINCT FROM l.astatus GROUP BY ALL
+UNION ALL
+SELECT 'billing', 'payment_status', s.payment_status, l.bstatus, count(*)
+FROM s_billing s JOIN (
+  SELECT bid, bstatus FROM b_chk WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY bid ORDER BY extracted_at DESC, src_file DESC, src_line DESC) = 1
+) l ON s.bill_id = l.bid
+WHERE s.payment_status IS DISTINCT FROM l.bstatus GROUP BY ALL"""
+)
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "silver_patients": SILVER_PATIENTS_SQL,
@@ -520,4 +538,5 @@ REFERENCE_SQL = {
     "orphan_report": ORPHAN_REPORT_SQL,
     "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
     "cascade_rejections": CASCADE_REJECTIONS_SQL,
+    "superseded_versions": SUPERSEDED_VERSIONS_SQL,
 }
