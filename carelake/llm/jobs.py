@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import encoding, exact_dedup, packing, sharding, toxicity, url_filter
+from carelake.llm import encoding, exact_dedup, nearest, packing, passages, repeats, sharding, similar, toxicity, url_filter
 from carelake.llm.common import table
 
 
@@ -52,3 +52,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     scored = toxicity.score(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere too."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    n_bytes = F.octet_length("text").cast("long")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without windows of 50 words that an earlier document has."""
+    found = passages.remove_earlier_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar.components(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
