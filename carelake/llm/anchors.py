@@ -95,7 +95,8 @@ def shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
             )
 
     found = stored(texts.mapInArrow(sampled, "uid long, doc_id long, at int, key long, context long"))
-    again = found.groupBy("key").count().where("count > 1").select("key")
+    # Stored, so that the join below reads plain shuffles, of which Spark can split a frequent key.
+    again = stored(found.groupBy("key").count().where("count > 1").select("key"))
     return stored(found.join(again, "key").select("uid", "doc_id", "at", "key", "context"))
 
 
@@ -106,7 +107,7 @@ def distinct_contexts(anchors: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "uid", "at")
     contexts = stored(anchors.groupBy("key", "context").agg(F.count("*").alias("n"), F.min(order).alias("first")))
-    alone = contexts.groupBy("key").agg((F.count("*") == 1).alias("alone"))
+    alone = stored(contexts.groupBy("key").agg((F.count("*") == 1).alias("alone")))
     return contexts.join(alone, "key").select("key", "context", "n", "alone", F.col("first.doc_id").alias("doc_id"), F.col("first.uid").alias("uid"), F.col("first.at").alias("at"))
 
 

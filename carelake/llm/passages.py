@@ -49,8 +49,11 @@ def earlier_stretch(codes: np.ndarray, sizes: np.ndarray, owners: np.ndarray, le
     return first, end
 
 
-def earlier_spans(texts: DataFrame, length: int, run: int) -> DataFrame:
-    """(uid, spans): the stretches of words in each text that documents with a smaller doc_id have too."""
+def earlier_spans(texts: DataFrame, dealt: DataFrame, length: int, run: int) -> DataFrame:
+    """(uid, spans): the stretches of words in each text that documents with a smaller doc_id have too.
+
+    ``dealt`` has the rows of ``texts`` partitioned by uid, as what follows needs them.
+    """
     windows = Windows(length, run, word_hashes, word_stretches)
     anchors = shared_anchors(texts, windows)
     contexts = distinct_contexts(anchors)
@@ -69,7 +72,7 @@ def earlier_spans(texts: DataFrame, length: int, run: int) -> DataFrame:
             names=["key", "context", "before", "after"],
         )
 
-    searched = by_key(with_bytes(contexts.where("not alone"), texts, windows), INDEXED)(measure, "key long, context long, before int, after int")
+    searched = by_key(with_bytes(contexts.where("not alone"), dealt, windows), INDEXED)(measure, "key long, context long, before int, after int")
     known = contexts.select("key", "context", F.coalesce("doc_id", F.lit(LAST)).alias("owner")).join(searched, ["key", "context"], "left")
     # Whoever comes after a context's first document repeats all of it.
     later = F.coalesce("doc_id", F.lit(LAST)) > F.col("owner")
@@ -88,7 +91,8 @@ def remove_earlier_passages(docs: DataFrame, length: int = 50, run: int = 8) ->
     doc_id come after all others and not before each other. Other columns are
     dropped.
     """
-    texts = identified(docs).repartition("uid")
+    texts = identified(docs)
+    dealt = texts.repartition("uid")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -112,5 +116,5 @@ def remove_earlier_passages(docs: DataFrame, length: int = 50, run: int = 8) ->
             total = np.diff(before)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), kept, pa.array(total), pa.array(total - np.diff(words))], names=["doc_id", "kept", "n_words", "n_removed"])
 
-    found = texts.join(earlier_spans(texts, length, run), "uid", "left").select("doc_id", "text", "spans")
+    found = dealt.join(earlier_spans(texts, dealt, length, run), "uid", "left").select("doc_id", "text", "spans")
     return found.mapInArrow(removed, "doc_id long, kept string, n_words long, n_removed long")

@@ -119,8 +119,11 @@ def inner_characters(data: np.ndarray, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def repeated_spans(texts: DataFrame, length: int, run: int) -> DataFrame:
-    """(uid, spans): the merged stretches of each text covered by strings of ``length`` bytes that start elsewhere too."""
+def repeated_spans(texts: DataFrame, dealt: DataFrame, length: int, run: int) -> DataFrame:
+    """(uid, spans): the stretches of each text covered by strings of ``length`` bytes that start elsewhere too.
+
+    ``dealt`` has the rows of ``texts`` partitioned by uid, as what follows needs them.
+    """
     windows = Windows(length, run, byte_symbols, byte_stretches)
     anchors = shared_anchors(texts, windows)
     contexts = distinct_contexts(anchors)
@@ -136,7 +139,7 @@ def repeated_spans(texts: DataFrame, length: int, run: int) -> DataFrame:
             names=["key", "context", "before", "after"],
         )
 
-    compared = by_key(with_bytes(contexts.where("not alone"), texts, windows), 50_000)(measure, "key long, context long, before int, after int")
+    compared = by_key(with_bytes(contexts.where("not alone"), dealt, windows), 50_000)(measure, "key long, context long, before int, after int")
     # A context that occurs twice repeats as a whole.
     whole = contexts.where("n > 1").select("key", "context", F.lit(windows.lead).alias("before"), F.lit(length).alias("after"))
     extents = whole.unionByName(compared.join(contexts.where("n > 1"), ["key", "context"], "left_anti"))
@@ -154,7 +157,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, run: int = 64, characters
     stay. Null texts count as empty. Rows that repeat an id and text are copies
     of each other. Of the other columns, the struct ``others`` keeps those named.
     """
-    texts = identified(docs, others).repartition("uid")
+    dealt = identified(docs, others).repartition("uid")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -174,6 +177,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, run: int = 64, characters
             columns = {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "kept": binary_array(data[keep], ends), "spans": spans, "others": batch.column("others")}
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    found = texts.join(repeated_spans(texts.drop("others"), length, run), "uid", "left").select("doc_id", "text", "spans", "others")
+    found = dealt.join(repeated_spans(identified(docs), dealt, length, run), "uid", "left").select("doc_id", "text", "spans", "others")
     schema = StructType.fromDDL("doc_id long, text string, kept binary, spans array<struct<`from`:int,`to`:int>>").add(found.schema["others"])
     return found.mapInArrow(removed, schema)
