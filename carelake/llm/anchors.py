@@ -113,18 +113,19 @@ def distinct_contexts(anchors: DataFrame) -> DataFrame:
 
 def with_bytes(contexts: DataFrame, texts: DataFrame, windows: Windows) -> DataFrame:
     """(key, context, n, doc_id, lead, content): the bytes of each context and its symbols before the anchor."""
-    wanted = contexts.groupBy("uid").agg(F.collect_list(F.struct("key", "context", "n", "doc_id", "at")).alias("wanted"))
+    wanted = contexts.groupBy("uid").agg(F.collect_list(F.struct("key", "context", "n", "at")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             lists = batch.column("wanted")
             rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-            key, context, n, doc_id, at = lists.flatten().flatten()
+            key, context, n, at = lists.flatten().flatten()
+            doc_id = batch.column("doc_id").take(pa.array(rows))
             at = at.to_numpy().astype(np.int64)
             content = windows.cut(batch.column("text"), rows, np.maximum(at - windows.lead, 0), at + windows.length)
             yield pa.RecordBatch.from_arrays([key, context, n, doc_id, pa.array(np.minimum(at, windows.lead).astype(np.int32)), content], names=["key", "context", "n", "doc_id", "lead", "content"])
 
-    return texts.join(wanted, "uid").select("text", "wanted").mapInArrow(cut, "key long, context long, n long, doc_id long, lead int, content binary")
+    return texts.join(wanted, "uid").select("doc_id", "text", "wanted").mapInArrow(cut, "key long, context long, n long, doc_id long, lead int, content binary")
 
 
 def by_key(rows: DataFrame, most: int) -> Callable[[Callable[[pa.Table], pa.RecordBatch], str], DataFrame]:

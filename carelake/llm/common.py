@@ -33,14 +33,14 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def identified(docs: DataFrame, others: tuple[str, ...] | None = None) -> DataFrame:
+def identified(docs: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
     """(uid, doc_id, text) of every row, null texts as empty; with ``others``, a struct of the columns named.
 
     ``uid`` follows from doc_id and text, so rows that repeat an id with
     another text, or have none, are told apart; rows equal in both share it.
     """
     text = F.coalesce("text", F.lit(""))
-    held = [] if others is None else [(F.struct(*others) if others else F.lit(None).cast("int")).alias("others")]
+    held = [F.struct(*others).alias("others")] if others else []
     return docs.select(F.xxhash64("doc_id", text).alias("uid"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *held)
 
 

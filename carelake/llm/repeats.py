@@ -174,9 +174,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, run: int = 64, characters
                 found.append([{"from": a, "to": b} for a, b in spans.tolist()])
             ends = np.append(0, np.cumsum(keep))[offsets]
             spans = pa.array(found, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))
-            columns = {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "kept": binary_array(data[keep], ends), "spans": spans, "others": batch.column("others")}
+            columns = {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "kept": binary_array(data[keep], ends), "spans": spans}
+            columns |= {"others": batch.column("others")} if others else {}
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    found = dealt.join(repeated_spans(identified(docs), dealt, length, run), "uid", "left").select("doc_id", "text", "spans", "others")
-    schema = StructType.fromDDL("doc_id long, text string, kept binary, spans array<struct<`from`:int,`to`:int>>").add(found.schema["others"])
+    found = dealt.join(repeated_spans(identified(docs), dealt, length, run), "uid", "left").drop("uid")
+    schema = StructType.fromDDL("doc_id long, text string, kept binary, spans array<struct<`from`:int,`to`:int>>")
+    schema = schema.add(found.schema["others"]) if others else schema
     return found.mapInArrow(removed, schema)
