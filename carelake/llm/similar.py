@@ -229,7 +229,8 @@ def plausible_pairs(groups: DataFrame, percent: int, leaders: bool) -> DataFrame
         if held:
             yield from pairs()
 
-    ordered = groups.repartition("grp").sortWithinPartitions("grp", "node")
+    # Stored first: over a join on ``grp`` Spark would leave the repartitioning out and split large groups.
+    ordered = stored(groups).repartition("grp").sortWithinPartitions("grp", "node")
     found = ordered.mapInArrow(paired, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -282,26 +283,34 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFram
     nodes = rows.where("size > 0").groupBy("node").agg(F.min(F.struct("uid", "size", "sketch")).alias("r")).select("node", "r.*")
     groups = stored(shared_groups(texts, shingle, percent, total))
     known = stored(groups.join(nodes.select("node", "size", "sketch"), "node"))
-    pairs = stored(plausible_pairs(known.withColumn("part", F.col("node")), percent, leaders=True))
-
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets, before = shingle_sets(batch.column("text"), shingle)
             yield pa.RecordBatch.from_arrays([batch.column("node"), binary_array(sets.view(np.uint8), before * 8)], names=["node", "elements"])
 
-    near = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(near, "node").select("uid", "node")
-    sets = stored(texts.join(wanted, "uid").dropDuplicates(["node"]).select("node", "text").mapInArrow(listed, "node long, elements binary"))
-    links = stored(verified(pairs, sets, percent))
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs)
+        near = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = nodes.join(near, "node").select("uid", "node")
+        sets = stored(texts.join(wanted, "uid").dropDuplicates(["node"]).select("node", "text").mapInArrow(listed, "node long, elements binary"))
+        return stored(verified(pairs, sets, percent))
+
+    def still_split(labels: DataFrame) -> DataFrame:
+        parts = known.join(labels, "node", "left").select("grp", "node", "size", "sketch", F.coalesce("label", "node").alias("part"))
+        split = parts.groupBy("grp").agg((F.min("part") < F.max("part")).alias("split")).where("split").select("grp")
+        return parts.join(split, "grp")
+
+    # Copies meet in many groups. Each set is first compared in one of them, then one set of each part
+    # that has formed, and only what is still apart in full.
+    one = F.min(F.struct("grp", "size", "sketch")).alias("one")
+    links = linked(plausible_pairs(known.groupBy("node").agg(one).select("node", "one.*", F.col("node").alias("part")), percent, leaders=True))
+    parts = still_split(stored(connected_components(links)))
+    first = parts.groupBy("grp", "part").agg(F.min(F.struct("node", "size", "sketch")).alias("one")).select("grp", "part", "one.*")
+    links = links.unionByName(linked(plausible_pairs(first, percent, leaders=True)))
+    parts = still_split(stored(connected_components(links)))
+    links = links.unionByName(linked(plausible_pairs(parts, percent, leaders=False)))
     labels = stored(connected_components(links))
 
-    # What the leaders have not joined may be linked past them.
-    parts = known.join(labels, "node", "left").select("grp", "node", "size", "sketch", F.coalesce("label", "node").alias("part"))
-    split = parts.groupBy("grp").agg((F.min("part") < F.max("part")).alias("split")).where("split").select("grp")
-    rest = plausible_pairs(parts.join(split, "grp"), percent, leaders=False).join(pairs, ["a", "b"], "left_anti")
-    more = stored(verified(rest, sets, percent))
-    labels = stored(connected_components(links.unionByName(more)))
-
     marked = stored(rows.join(labels, "node", "left").select("doc_id", "size", F.coalesce("label", "node").alias("label")))
     first = marked.where("size > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     joined = marked.join(first, "label", "left")
