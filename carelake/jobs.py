@@ -13,6 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.plans import (
@@ -298,7 +299,8 @@ def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidy_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns each landed file keeps after dropping empty columns, with normalised names."""
-    return landed_src.tidy_columns(landed_src.parse_landed(_landed(spark, data_dir))).orderBy("path", "column_no")
+    kept = landed_src.tidy_columns(landed_src.parse_landed(_landed(spark, data_dir)))
+    return kept.select("path", (F.col("tidy_no") - 1).alias("position"), F.col("tidy_name").alias("name")).orderBy("path", "position")
 
 
 def file_checksum(spark: SparkSession, data_dir: str) -> DataFrame:

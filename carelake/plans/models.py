@@ -131,7 +131,8 @@ def billing_anomaly_scores(silver: Silver, threshold: float = 3.5) -> DataFrame:
     s = s.withColumn("all_med", all_med).withColumn("all_mad", all_mad).withColumn("all_n", F.lit(1))
 
     def z(name: str, min_n: int) -> F.Column:
-        scale = F.greatest(F.col(f"{name}_mad") * 1.4826, F.lit(1e-6))
+        # Where most bills are equal, a tenth of the overall spread keeps small differences small.
+        scale = 1.4826 * F.greatest(F.col(f"{name}_mad"), F.col("all_mad") / 10, F.lit(0.01))
         return F.when(F.col(f"{name}_n") >= min_n, (F.col("x") - F.col(f"{name}_med")) / scale)
 
     s = s.withColumn("context_z", z("ctx", 10)).withColumn("patient_z", z("pat", 5)).withColumn("global_z", z("all", 1))

@@ -401,7 +401,7 @@ def write_audit(audit: DataFrame, wh: Warehouse) -> None:
 
 
 def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    df = read_if_exists(spark, wh.audit)
+    df = read_if_exists(spark, wh.audit, AUDIT_SCHEMA)
     if df is None:
         return literal_frame(spark, [], AUDIT_SCHEMA)
     return df.select(*AUDIT_COLUMNS)

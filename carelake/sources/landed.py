@@ -50,6 +50,7 @@ def parse_landed(landed: DataFrame) -> DataFrame:
 
     # Defined here so that it is shipped to the Python workers by value.
     def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)  # the csv module refuses fields over 131,072 characters otherwise
         for pdf in batches:
             buf: list[tuple] = []
             for path, tab, landed_us, content in zip(pdf["path"], pdf["tab"], pdf["landed_us"], pdf["content"]):

@@ -92,7 +92,9 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
