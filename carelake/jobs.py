@@ -10,6 +10,7 @@ to today.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from carelake.plans import (
     eda,
     export,
     gold,
+    histories,
     incremental,
     ingest,
     linkage,
@@ -29,6 +31,7 @@ from carelake.plans import (
     quality,
     reconcile,
     refresh,
+    research,
 )
 from carelake.plans.publish import build_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
@@ -382,3 +385,42 @@ def superseded_versions(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     wh = silver_warehouse(spark, data_dir, as_of)
     staged = {t: spark.read.parquet(wh.staging(DEFAULT_RUN_ID, t)) for t in quality.TRACKED_FIELDS}
     return quality.superseded_versions(staged, silver_tables(spark, data_dir, as_of))
+
+
+# Histories and research ----------------------------------------------------
+
+
+def appointment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses each appointment took across extract runs, and the days each was held."""
+    return histories.appointment_status_history(read_raw(spark, data_dir)["appointments"])
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids first brought weeks after their appointment date, per table and extract run."""
+    return histories.late_arrivals(read_raw(spark, data_dir))
+
+
+def patient_history(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Every version of a patient's cleaned details with the time it held."""
+    return histories.patient_history(read_raw(spark, data_dir)["patients"], as_of)
+
+
+def pending_bill_collection(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weeks that pending bills take to be paid, by the month in which they were first sent."""
+    wh = silver_warehouse(spark, data_dir, as_of)
+    return histories.pending_bill_collection(spark.read.parquet(wh.staging(DEFAULT_RUN_ID, "billing")))
+
+
+def treatment_periods(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Continuous treatment of each patient with one medicine, with days covered twice."""
+    return histories.treatment_periods(silver_tables(spark, data_dir, as_of))
+
+
+def co_prescribed_medicines(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Medicines prescribed together at a visit, and how much more often than by chance."""
+    return histories.co_prescribed_medicines(silver_tables(spark, data_dir, as_of))
+
+
+def deidentified_visits(spark: SparkSession, data_dir: str, as_of: AsOf = None, secret: str | None = None, k: int = 10) -> DataFrame:
+    """Silver visits without identities; without a ``secret``, each call makes its own and its keys match no other's."""
+    return research.deidentified_visits(silver_tables(spark, data_dir, as_of), secret or secrets.token_hex(32), as_of, k)

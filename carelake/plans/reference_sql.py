@@ -502,6 +502,98 @@ WHERE s.payment_status IS DISTINCT FROM l.bstatus GROUP BY ALL"""
 )
 
 
+APPOINTMENT_STATUS_HISTORY_SQL = f"""
+WITH typed AS (
+  SELECT {_strict("appointment_id")} AS appointment_id, {_cap(_trim("status"))} AS status, extracted_at, src_file, src_line
+  FROM ({_src("appointments")}) WHERE {_trim("status")} <> ''
+), entries AS (
+  SELECT * FROM typed WHERE appointment_id IS NOT NULL
+  QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY appointment_id ORDER BY extracted_at, src_file, src_line)
+), held AS (
+  SELECT appointment_id, CAST(row_number() OVER w AS INT) AS seq, status, extracted_at, lead(extracted_at) OVER w AS next_at
+  FROM entries WINDOW w AS (PARTITION BY appointment_id ORDER BY extracted_at, src_file, src_line)
+)
+SELECT *, date_diff('day', CAST(extracted_at AS DATE), CAST(next_at AS DATE)) AS days_held FROM held"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH visits AS (
+  SELECT {_strict("appointment_id")} AS visit, {_date("appointment_date")} AS day FROM appointments
+  WHERE visit IS NOT NULL AND day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY visit ORDER BY extracted_at, src_file, src_line) = 1
+), arrived AS (
+  SELECT 'appointments' AS table_name, {_strict("appointment_id")} AS id, id AS visit, extracted_at, src_file, src_line FROM appointments
+  UNION ALL SELECT 'prescriptions', {_lenient("prescription_id")}, {_lenient("appointment_id")}, extracted_at, src_file, src_line FROM prescriptions
+  UNION ALL SELECT 'billing', {_strict("bill_id")}, {_strict("appointment_id")}, extracted_at, src_file, src_line FROM billing
+), firsts AS (
+  SELECT * FROM arrived WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY extracted_at, src_file, src_line) = 1
+)
+SELECT table_name, extracted_at, date_diff('day', day, CAST(extracted_at AS DATE)) // 7 AS weeks_late, count(*) AS rows
+FROM firsts JOIN visits USING (visit)
+WHERE date_diff('day', day, CAST(extracted_at AS DATE)) >= 7 GROUP BY ALL"""
+
+PATIENT_HISTORY_SQL = _with(
+    f"""
+, runs AS (
+  SELECT pid AS patient_id, name,
+    CASE WHEN lower({_trim("gender")}) IN ('m', 'male') THEN 'M'
+         WHEN lower({_trim("gender")}) IN ('f', 'female') THEN 'F' ELSE 'Other' END AS gender,
+    pdob AS dob, city, contact_no, extracted_at
+  FROM p_chk WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY pid, extracted_at ORDER BY src_file DESC, src_line DESC) = 1
+), versions AS (
+  SELECT * FROM runs WINDOW w AS (PARTITION BY patient_id ORDER BY extracted_at) QUALIFY row_number() OVER w = 1
+    OR name IS DISTINCT FROM lag(name) OVER w OR gender IS DISTINCT FROM lag(gender) OVER w OR dob IS DISTINCT FROM lag(dob) OVER w
+    OR city IS DISTINCT FROM lag(city) OVER w OR contact_no IS DISTINCT FROM lag(contact_no) OVER w
+)
+SELECT patient_id, name, gender, dob, city, contact_no, extracted_at AS valid_from,
+  lead(extracted_at) OVER (PARTITION BY patient_id ORDER BY extracted_at) AS valid_to
+FROM versions"""
+)
+
+PENDING_BILL_COLLECTION_SQL = _with(
+    """
+, stored AS (
+  SELECT * FROM b_chk WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY bid ORDER BY extracted_at, src_file, src_line) = 1
+), paid AS (
+  SELECT bid, min(extracted_at) AS paid_at FROM b_chk WHERE reason IS NULL AND bstatus = 'Paid' GROUP BY bid
+)
+SELECT CAST(date_trunc('month', s.extracted_at) AS DATE) AS sent_month,
+  date_diff('day', CAST(s.extracted_at AS DATE), CAST(p.paid_at AS DATE)) // 7 AS weeks_to_pay,
+  count(*) AS bills, CAST(sum(CAST(s.bamt AS DECIMAL(10,2))) AS DECIMAL(18,2)) AS amount
+FROM stored s LEFT JOIN paid p USING (bid) WHERE s.bstatus = 'Pending' GROUP BY ALL"""
+)
+
+TREATMENT_PERIODS_SQL = _with(
+    """
+, courses AS (
+  SELECT patient_id, medicine, prescription_id, appointment_date AS first, duration_days AS days,
+    appointment_date + CAST(duration_days - 1 AS INT) AS last
+  FROM s_prescriptions JOIN s_appointments USING (appointment_id)
+  WHERE duration_days >= 1 AND duration_days <= date_diff('day', appointment_date, DATE '9999-12-31') + 1
+), marked AS (
+  SELECT *, coalesce(first > max(last) OVER (PARTITION BY patient_id, medicine ORDER BY first, prescription_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1, true) AS opens FROM courses
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY patient_id, medicine ORDER BY first, prescription_id) AS period FROM marked
+)
+SELECT patient_id, medicine, min(first) AS period_start, max(last) AS period_end, count(*) AS courses,
+  CAST(sum(days) - date_diff('day', min(first), max(last)) - 1 AS BIGINT) AS overlap_days
+FROM numbered GROUP BY patient_id, medicine, period"""
+)
+
+CO_PRESCRIBED_MEDICINES_SQL = _with(
+    """
+, given AS (SELECT DISTINCT appointment_id, medicine FROM s_prescriptions),
+each AS (SELECT medicine, count(*) AS n FROM given GROUP BY medicine)
+SELECT a.medicine AS medicine_a, b.medicine AS medicine_b, count(*) AS visits,
+  count(*)::DOUBLE * (SELECT count(DISTINCT appointment_id) FROM given) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM given a JOIN given b ON a.appointment_id = b.appointment_id AND a.medicine < b.medicine
+JOIN each x ON x.medicine = a.medicine JOIN each y ON y.medicine = b.medicine GROUP BY ALL"""
+)
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "silver_patients": SILVER_PATIENTS_SQL,
@@ -539,4 +631,10 @@ REFERENCE_SQL = {
     "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
     "cascade_rejections": CASCADE_REJECTIONS_SQL,
     "superseded_versions": SUPERSEDED_VERSIONS_SQL,
+    "appointment_status_history": APPOINTMENT_STATUS_HISTORY_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "patient_history": PATIENT_HISTORY_SQL,
+    "pending_bill_collection": PENDING_BILL_COLLECTION_SQL,
+    "treatment_periods": TREATMENT_PERIODS_SQL,
+    "co_prescribed_medicines": CO_PRESCRIBED_MEDICINES_SQL,
 }
