@@ -28,6 +28,8 @@ PARTS, BROKEN = 2, 1
 #: Shingles for each part of a partition in the smallest sets of a band; a band's largest sets have twice as many.
 FILL = 1.5
 SIGNATURES_PER_BUCKET = 2_000_000
+#: Groups of a set that are listed with it, so that a pair is reported once; pairs with longer lists are reported in each group.
+LISTED = 32
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,8 +187,11 @@ def plausible_pairs(groups: DataFrame, percent: int, leaders: bool) -> DataFrame
 
     ``groups`` has grp, node, size, sketch and part. With ``leaders``, each set
     is paired with the ones that lead the group: the first that no leader
-    before them may be similar to. Otherwise with all of another ``part``.
+    before them may be similar to. Otherwise with all of another ``part``,
+    in the first group that both are in: ``earlier`` lists a set's groups
+    before this one.
     """
+    columns = ["grp", "node", "size", "part", "sketch", *([] if leaders else ["earlier"])]
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
@@ -198,6 +203,10 @@ def plausible_pairs(groups: DataFrame, percent: int, leaders: bool) -> DataFrame
             # Equal widths are compared as one matrix.
             blocks = {w: (np.flatnonzero(widths == w), np.stack([s for s in sketches if len(s) == w])) for w in set(widths.tolist())}
             free = np.ones(len(node), bool)
+            if not leaders:
+                earlier = np.full((len(node), LISTED), group)
+                for row, h in zip(earlier, held):
+                    row[: len(h[4])] = h[4]
             for i in range(len(node)):
                 if leaders and not free[i]:
                     continue
@@ -214,18 +223,20 @@ def plausible_pairs(groups: DataFrame, percent: int, leaders: bool) -> DataFrame
                     near.append(rows[fits])
                 near = np.concatenate(near)
                 near = near[(near != i) & (free[near] | (near > i))] if leaders else near[(near > i) & (part[near] != part[i])]
+                if not leaders:
+                    near = near[~np.isin(earlier[near], earlier[i][earlier[i] != group]).any(axis=1)]
                 free[near] = False
                 free[i] = False
                 if len(near):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), node[i])), pa.array(node[near])], names=["a", "b"])
 
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("grp", "node", "size", "part", "sketch"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in columns)):
                 if row[0] != group and held:
                     yield from pairs()
                     held = []
                 group = row[0]
-                held.append(row[1:])
+                held.append(row[1:] if leaders else (*row[1:5], np.array(row[5], np.int64)))
         if held:
             yield from pairs()
 
@@ -308,7 +319,11 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFram
     first = parts.groupBy("grp", "part").agg(F.min(F.struct("node", "size", "sketch")).alias("one")).select("grp", "part", "one.*")
     links = links.unionByName(linked(plausible_pairs(first, percent, leaders=True)))
     parts = still_split(stored(connected_components(links)))
-    links = links.unionByName(linked(plausible_pairs(parts, percent, leaders=False)))
+    parts = stored(parts)
+    met = parts.groupBy("node").agg(F.collect_list("grp").alias("met"))
+    earlier = F.when(F.size("met") <= LISTED, F.filter("met", lambda g: g < F.col("grp"))).otherwise(F.array().cast("array<long>"))
+    apart = parts.join(met, "node").select(*parts.columns, earlier.alias("earlier"))
+    links = links.unionByName(linked(plausible_pairs(apart, percent, leaders=False)))
     labels = stored(connected_components(links))
 
     marked = stored(rows.join(labels, "node", "left").select("doc_id", "size", F.coalesce("label", "node").alias("label")))
