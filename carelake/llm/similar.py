@@ -28,7 +28,7 @@ PARTS, BROKEN = 2, 1
 #: Shingles for each part of a partition in the smallest sets of a band; a band's largest sets have twice as many.
 FILL = 1.5
 SIGNATURES_PER_BUCKET = 2_000_000
-#: Groups of a set that are listed with it, so that a pair is reported once; pairs with longer lists are reported in each group.
+#: Earlier groups that are listed with a set, so that a pair is not reported again; a shorter list repeats pairs but loses none.
 LISTED = 32
 
 
@@ -188,8 +188,8 @@ def plausible_pairs(groups: DataFrame, percent: int, leaders: bool) -> DataFrame
     ``groups`` has grp, node, size, sketch and part. With ``leaders``, each set
     is paired with the ones that lead the group: the first that no leader
     before them may be similar to. Otherwise with all of another ``part``,
-    in the first group that both are in: ``earlier`` lists a set's groups
-    before this one.
+    unless ``earlier``, the first of a set's groups before this one, shows
+    that both have met already.
     """
     columns = ["grp", "node", "size", "part", "sketch", *([] if leaders else ["earlier"])]
 
@@ -320,8 +320,8 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFram
     links = links.unionByName(linked(plausible_pairs(first, percent, leaders=True)))
     parts = still_split(stored(connected_components(links)))
     parts = stored(parts)
-    met = parts.groupBy("node").agg(F.collect_list("grp").alias("met"))
-    earlier = F.when(F.size("met") <= LISTED, F.filter("met", lambda g: g < F.col("grp"))).otherwise(F.array().cast("array<long>"))
+    met = parts.groupBy("node").agg(F.array_sort(F.collect_list("grp")).alias("met"))
+    earlier = F.filter(F.slice("met", 1, LISTED), lambda g: g < F.col("grp"))
     apart = parts.join(met, "node").select(*parts.columns, earlier.alias("earlier"))
     links = links.unionByName(linked(plausible_pairs(apart, percent, leaders=False)))
     labels = stored(connected_components(links))
