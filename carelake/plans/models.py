@@ -23,14 +23,25 @@ Silver = Mapping[str, DataFrame]
 PRIOR_WEIGHT = 20.0
 
 
+# Parts of the training rows; rates of a row come from the other parts.
+FOLDS = 5
+
+
 def _holdout(c: F.Column, fraction: float) -> F.Column:
     """Deterministic split by key hash: True for about ``fraction`` of keys."""
     return (F.abs(F.xxhash64(c)) % 10_000) < int(fraction * 10_000)
 
 
-def completion_features(silver: Silver, train: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Appointments with numeric features; rates are smoothed target means over ``train``."""
-    appts = silver["appointments"]
+def completion_features(silver: Silver, trained: F.Column) -> tuple[DataFrame, list[str]]:
+    """Appointments with ``label`` and numeric features; rates are smoothed means over the ``trained`` ones.
+
+    An appointment's own fold is left out of its rates, so that they don't give
+    its outcome away; also where it isn't trained on, so that both are alike.
+    """
+    known = F.col("status").isin("Completed", "Cancelled")
+    appts = silver["appointments"].withColumn("label", F.when(known, (F.col("status") == "Completed").cast("double")))
+    appts = appts.withColumn("trained", known & trained).withColumn("fold", F.pmod(F.xxhash64("appointment_id", F.lit("fold")), F.lit(FOLDS)).cast("int"))
+    train = appts.where("trained")
     overall = train.select(F.avg("label")).scalar()
     feats = appts.join(
         silver["doctors"].select("doctor_id", F.coalesce("specialization", F.lit("?")).alias("specialization")),
@@ -38,13 +49,18 @@ def completion_features(silver: Silver, train: DataFrame) -> tuple[DataFrame, li
         "left",
     )
     for key in ("doctor_id", "patient_id"):
-        rate = train.groupBy(key).agg(F.sum("label").alias(f"{key}_pos"), F.count(F.lit(1)).alias(f"{key}_n"))
+        in_fold = [(F.col("fold") == k).cast("double") for k in range(FOLDS)]
+        rate = train.groupBy(key).agg(
+            F.array(*[F.sum(f * F.col("label")) for f in in_fold]).alias(f"{key}_pos"), F.array(*[F.sum(f) for f in in_fold]).alias(f"{key}_n")
+        )
         feats = feats.join(rate, key, "left")
     feats = feats.withColumn("p0", overall)
     cols = []
     for key in ("doctor_id", "patient_id"):
-        pos = F.coalesce(F.col(f"{key}_pos"), F.lit(0.0))
-        n = F.coalesce(F.col(f"{key}_n"), F.lit(0.0))
+        pos, n = (
+            F.coalesce(F.aggregate(c, F.lit(0.0), lambda a, b: a + b) - F.get(c, "fold"), F.lit(0.0))
+            for c in (f"{key}_pos", f"{key}_n")
+        )
         feats = feats.withColumn(f"{key}_rate", (pos + PRIOR_WEIGHT * F.col("p0")) / (n + PRIOR_WEIGHT))
         feats = feats.withColumn(f"{key}_history", F.log1p(n))
         cols += [f"{key}_rate", f"{key}_history"]
@@ -62,12 +78,8 @@ def appointment_outcome_model(silver: Silver, holdout: float = 0.2) -> tuple[Dat
     patient_id, doctor_id, appointment_date, completion_probability,
     predicted_completed) and held-out metrics (auc, rows).
     """
-    labelled = silver["appointments"].where(F.col("status").isin("Completed", "Cancelled"))
-    labelled = labelled.withColumn("label", (F.col("status") == "Completed").cast("double"))
     is_test = _holdout(F.col("appointment_id"), holdout)
-    train = labelled.where(~is_test)
-    feats, cols = completion_features(silver, train)
-    feats = feats.join(labelled.select("appointment_id", "label"), "appointment_id", "left")
+    feats, cols = completion_features(silver, ~is_test)
     encode = Pipeline(
         stages=[
             StringIndexer(inputCol="specialization", outputCol="spec_idx", handleInvalid="keep"),

@@ -97,3 +97,15 @@ def test_anomaly_scores_flag_planted_bill(spark):
     top = scored.orderBy(scored["anomaly_score"].desc()).first()
     assert top["bill_id"] == 399 and top["is_anomaly"]
     assert scored.where("is_anomaly").count() <= 5
+
+
+def test_own_outcome_does_not_leak_into_rates(spark):
+    # Made-up visits, one per patient: doctor 1 completes a tenth of them, doctor 2 nine tenths.
+    day = dt.date(2024, 1, 9)
+    done = [(i, i, 1 + i % 2, day, "Completed" if (i // 2 % 10 == 0) == (i % 2 == 0) else "Cancelled") for i in range(4000)]
+    due = [(5000 + d, 5000 + d, d, day, "Scheduled") for d in (1, 2)]
+    schema = "appointment_id long, patient_id long, doctor_id long, appointment_date date, status string"
+    doctors = spark.createDataFrame([(1, "ENT"), (2, "ENT")], "doctor_id long, specialization string")
+    scores, _ = appointment_outcome_model({"appointments": spark.createDataFrame(done + due, schema), "doctors": doctors})
+    chance = {r.doctor_id: r.completion_probability for r in scores.collect()}
+    assert abs(chance[1] - 0.1) < 0.05 and abs(chance[2] - 0.9) < 0.05
