@@ -371,7 +371,7 @@ def patient_record_linkage(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 
 def appointment_outcome_model(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Completion probability of every still-scheduled silver appointment."""
-    scores, _ = models.appointment_outcome_model(silver_tables(spark, data_dir, as_of))
+    scores, _ = models.appointment_outcome_model(silver_tables(spark, data_dir, as_of), read_table(spark, data_dir, "bookings"))
     return scores
 
 

@@ -32,6 +32,31 @@ def _holdout(c: F.Column, fraction: float) -> F.Column:
     return (F.abs(F.xxhash64(c)) % 10_000) < int(fraction * 10_000)
 
 
+def with_booking(appts: DataFrame, bookings: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``appts`` with ``channel`` and numeric features of how each visit was booked and its reminders answered.
+
+    Only what the log held before the visit counts: a booking made after the
+    visit's day, or a reminder sent on it or later, is as if it weren't there.
+    """
+    log = bookings.select("appointment_id", "booked_at", F.col("channel").alias("booked_by"), "reminders")
+    feats = appts.join(log, "appointment_id", "left")
+    in_time = F.coalesce(F.to_date("booked_at") <= F.col("appointment_date"), F.lit(False))
+    sent = F.filter("reminders", lambda r: r["sent_at"] < F.col("appointment_date"))
+    answers = F.transform(F.array_sort(sent), lambda r: F.coalesce(r["answer"], F.lit("none")))
+    feats = feats.withColumn("answers", F.coalesce(F.when(in_time, answers), F.array().cast("array<string>")))
+    feats = feats.withColumn("channel", F.coalesce(F.when(in_time, F.col("booked_by")), F.lit("?")))
+    feats = feats.withColumn("booked", in_time.cast("double"))
+    feats = feats.withColumn("lead_days", F.when(in_time, F.datediff("appointment_date", "booked_at")).otherwise(0).cast("double"))
+    feats = feats.withColumn("lead_log", F.log1p("lead_days"))
+    cols = ["booked", "lead_days", "lead_log"]
+    for answer in ("confirmed", "asked to move", "none"):
+        name = answer.replace(" ", "_")
+        feats = feats.withColumn(f"{name}_count", F.size(F.filter("answers", lambda a: a == answer)).cast("double"))
+        feats = feats.withColumn(f"{name}_last", F.coalesce(F.try_element_at("answers", F.lit(-1)) == answer, F.lit(False)).cast("double"))
+        cols += [f"{name}_count", f"{name}_last"]
+    return feats.drop("booked_at", "booked_by", "reminders", "answers"), cols
+
+
 def completion_features(silver: Silver, trained: F.Column) -> tuple[DataFrame, list[str]]:
     """Appointments with ``label`` and numeric features; rates are smoothed means over the ``trained`` ones.
 
@@ -69,22 +94,28 @@ def completion_features(silver: Silver, trained: F.Column) -> tuple[DataFrame, l
     return feats, cols
 
 
-def appointment_outcome_model(silver: Silver, holdout: float = 0.2) -> tuple[DataFrame, dict]:
+def appointment_outcome_model(silver: Silver, bookings: DataFrame | None = None, holdout: float = 0.2) -> tuple[DataFrame, dict]:
     """Score still-scheduled appointments by their chance of being completed.
 
     Trains on appointments whose outcome is known (Completed = 1, Cancelled =
     0), holding out a hash-selected share of them to measure accuracy, then
-    scores every Scheduled appointment. Returns the scores (appointment_id,
+    scores every Scheduled appointment. ``bookings`` (appointment_id, booked_at,
+    channel, reminders), the booking system's log, tells how visits were booked
+    and their reminders answered; visits may lack a row there. Returns the scores (appointment_id,
     patient_id, doctor_id, appointment_date, completion_probability,
     predicted_completed) and held-out metrics (auc, rows).
     """
     is_test = _holdout(F.col("appointment_id"), holdout)
     feats, cols = completion_features(silver, ~is_test)
+    kinds = ["specialization"]
+    if bookings is not None:
+        feats, booking_cols = with_booking(feats, bookings)
+        cols, kinds = cols + booking_cols, [*kinds, "channel"]
     encode = Pipeline(
         stages=[
-            StringIndexer(inputCol="specialization", outputCol="spec_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["spec_idx", "weekday"], outputCols=["spec_vec", "weekday_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=[*cols, "spec_vec", "weekday_vec", "month"], outputCol="features"),
+            StringIndexer(inputCols=kinds, outputCols=[f"{k}_idx" for k in kinds], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[*(f"{k}_idx" for k in kinds), "weekday"], outputCols=[*(f"{k}_vec" for k in kinds), "weekday_vec"], handleInvalid="keep"),
+            VectorAssembler(inputCols=[*cols, *(f"{k}_vec" for k in kinds), "weekday_vec", "month"], outputCol="features"),
         ]
     ).fit(feats.where(F.col("label").isNotNull() & ~is_test))
     encoded = encode.transform(feats)

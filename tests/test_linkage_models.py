@@ -109,3 +109,21 @@ def test_own_outcome_does_not_leak_into_rates(spark):
     scores, _ = appointment_outcome_model({"appointments": spark.createDataFrame(done + due, schema), "doctors": doctors})
     chance = {r.doctor_id: r.completion_probability for r in scores.collect()}
     assert abs(chance[1] - 0.1) < 0.05 and abs(chance[2] - 0.9) < 0.05
+
+
+def test_reminder_answers_before_the_visit_tell_outcomes(spark):
+    # Made-up visits that differ only in how the last reminder was answered; a later answer says the opposite.
+    day, answers = dt.date(2024, 1, 9), ("confirmed", "asked to move")
+    noon = dt.datetime(2024, 1, 9, 12)
+    done = [(i, i, 1, day, "Completed" if (i // 2 % 10 == 0) == (i % 2 == 1) else "Cancelled") for i in range(2000)]
+    due = [(5000 + i, 5000 + i, 1, day, "Scheduled") for i in range(3)]
+    log = [
+        (i, noon - dt.timedelta(days=9), "web", [(noon - dt.timedelta(days=1), answers[i % 2]), (noon + dt.timedelta(days=1), answers[1 - i % 2])])
+        for i in [*range(2000), 5000, 5001]
+    ]
+    schema = "appointment_id long, booked_at timestamp, channel string, reminders array<struct<sent_at timestamp, answer string>>"
+    silver = silver_of(spark, doctors=[(1, "A", "ENT", 1, None, None)], appointments=done + due)
+    scores, metrics = appointment_outcome_model(silver, spark.createDataFrame(log, schema))
+    chance = {r.appointment_id: r.completion_probability for r in scores.collect()}
+    assert chance[5000] > 0.8 and chance[5001] < 0.2 and 0 < chance[5002] < 1
+    assert metrics["auc"] > 0.8
