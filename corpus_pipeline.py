@@ -15,16 +15,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("toxicity < 0.5").select(docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(row, doc) of every row, stored: a number of its own, as ids can be missing or repeated, and all its columns."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of ``rows`` without all but one of each group; ``groups`` has row and grp of every row.
+
+    The smallest doc_id stays; rows without one come last, and of rows that repeat it one stays.
+    """
+    members = stored(rows.select("row", "doc.doc_id").join(groups, "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first")
+    kept = members.groupBy("grp").agg(first).select("first.row")
+    dropped = members.select("row").join(kept, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; rows without a doc_id, and those that repeat the id that stays, stay."""
-    dropped = exact_dedup.duplicate_groups(docs).where("doc_id <> keep_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts."""
+    rows = keyed(docs)
+    groups = exact_dedup.duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return one_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("grp")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by a similarity of 0.8 or more."""
-    groups = similar.components(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    groups = similar.components(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return one_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("grp")))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
