@@ -47,7 +47,11 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 def class_pairs(labelled: DataFrame) -> DataFrame:
-    """(first, second, toxic, ordinary): how often each pair of words occurs in the texts of either class."""
+    """(first, second, toxic, ordinary, toxic_contexts, ordinary_contexts) of each pair of words.
+
+    How often it occurs in the texts of either class, and after how many different words.
+    """
+    names = ["first", "second", "context", "toxic", "ordinary"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -56,11 +60,15 @@ def class_pairs(labelled: DataFrame) -> DataFrame:
             inner = np.ones(len(words), bool)
             inner[before[before < len(words)]] = False
             first = np.where(inner, np.roll(words, 1), np.uint64(0))
-            columns = [first.view(np.int64), words.view(np.int64), bad, 1 - bad]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["first", "second", "toxic", "ordinary"])
+            place = np.arange(len(words)) - np.repeat(before[:-1], np.diff(before))
+            context = np.where(place > 1, np.roll(words, 2), np.uint64(0))
+            columns = [first.view(np.int64), words.view(np.int64), context.view(np.int64), bad, 1 - bad]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=names)
 
-    pairs = labelled.mapInArrow(counted, "first long, second long, toxic long, ordinary long")
-    return pairs.groupBy("first", "second").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    pairs = labelled.mapInArrow(counted, ", ".join(f"{c} long" for c in names))
+    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
+    contexts = [F.count_if(F.col(c) > 0).alias(f"{c}_contexts") for c in ("toxic", "ordinary")]
+    return pairs.groupBy("first", "second", "context").agg(*sums).groupBy("first", "second").agg(*sums, *contexts)
 
 
 @dataclass
@@ -83,7 +91,7 @@ class Model:
         """For each text: 1, its mean ratio for each word, and its ratio in standard errors."""
         words, before = word_hashes(texts, NO_LETTER, lower=True)
         total = np.zeros(len(words) + 1)
-        if len(words) and len(self.words):
+        if len(words):
             distinct, index = np.unique(words, return_inverse=True)
             at, known = self.find(self.words, distinct)
             own = np.where(known, self.word_ratio[at], 0.0)[index]
@@ -168,30 +176,35 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     sums = after.agg(*[f(c).alias(f"{name}_{c}") for c in ("toxic_follows", "ordinary_follows") for name, f in (("all", F.sum), ("kinds", kinds))]).first()
     corpus = stored(corpus_counts(texts))
     everything = corpus.agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
-    frequent = most_frequent(telling(after, "toxic_follows", "ordinary_follows"), "n")
-    words = frequent.join(corpus.select("word", F.col("n").alias("corpus_n")), "word", "left").join(before, "word", "left").fillna(0).toPandas().sort_values("word", key=lambda k: k.to_numpy().view(np.uint64))
+    # By their contexts, as copies of a text or line would make each of its pairs telling.
+    often = stored(most_frequent(telling(pairs, "toxic_contexts", "ordinary_contexts"), "n"))
+    # The words of a telling pair are needed for its probabilities, however ordinary they are.
+    frequent = most_frequent(telling(after, "toxic_follows", "ordinary_follows"), "n").select("word")
+    wanted = frequent.union(often.select("first")).union(often.select("second")).distinct()
+    words = wanted.join(after, "word", "left").join(corpus.select("word", F.col("n").alias("corpus_n")), "word", "left").join(before, "word", "left").fillna(0).toPandas().sort_values("word", key=lambda k: k.to_numpy().view(np.uint64))
     keys = words["word"].to_numpy().view(np.uint64)
     shared = (words["corpus_n"].to_numpy() + 1) / ((everything["n"] or 0) + (everything["kinds"] or 0) + 1)
-    single, fallback = {}, {}
+    single, fallback, unseen = {}, {}, {}
     for c in ("toxic", "ordinary"):
         totals = {"follows": max(sums[f"all_{c}_follows"] or 0, 1), "kinds": max(sums[f"kinds_{c}_follows"] or 0, 1)}
         single[c] = kneser_ney({"follows": words[f"{c}_follows"].to_numpy()}, shared, totals)
+        unseen[c] = totals["kinds"] / totals["follows"]
         seen = words[f"{c}_n"].to_numpy()
         fallback[c] = np.where(seen > 0, DISCOUNT * words[f"{c}_next"].to_numpy() / np.maximum(seen, 1), 1.0)
 
-    often = most_frequent(telling(pairs, "toxic", "ordinary"), "n").toPandas()
+    often = often.toPandas()
     first, second = (often[c].to_numpy().view(np.uint64) for c in ("first", "second"))
-    (a, known_a), (b, known_b) = Model.find(keys, first), Model.find(keys, second)
-    both = known_a & known_b
-    a, b, often, hashed = a[both], b[both], often[both], pair_hash(first, second)[both]
+    a, b, hashed = Model.find(keys, first)[0], Model.find(keys, second)[0], pair_hash(first, second)
     chance = {
         c: np.maximum(often[c].to_numpy() - DISCOUNT, 0) / np.maximum(words[f"{c}_n"].to_numpy()[a], 1) + fallback[c][a] * single[c][b]
         for c in ("toxic", "ordinary")
     }
     order = np.argsort(hashed)
+    # Other words have the shared counts alone, so one ratio; all are taken relative to it, and a text without evidence has 0.
+    base = np.log(unseen["toxic"] / unseen["ordinary"])
     model = Model(
-        keys, np.log(single["toxic"] / single["ordinary"]), np.log(fallback["toxic"] / fallback["ordinary"]),
-        hashed[order], np.log(chance["toxic"] / chance["ordinary"])[order], np.zeros(3),
+        keys, np.log(single["toxic"] / single["ordinary"]) - base, np.log(fallback["toxic"] / fallback["ordinary"]),
+        hashed[order], np.log(chance["toxic"] / chance["ordinary"])[order] - base, np.zeros(3),
     )
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,6 +142,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 145 and all(r.toxicity < 0.5 for r in scored if not r.text)
 
 
+def test_toxic_phrase_of_ordinary_words(spark):
+    """The phrase is made up for the test: two words that all texts use, next to each other in toxic ones."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("aeioulnrst") for _ in range(5)) for _ in range(40)]
+
+    def text(bad):
+        own = [rng.choice(vocabulary) for _ in range(60)]
+        for k in range(0, 60, 20) if bad else ():
+            own[k : k + 2] = vocabulary[:2]
+        return " ".join(own)
+
+    made = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in made], "doc_id long, text string")
+    scored = toxicity.score(docs, spark.createDataFrame([(i, y) for i, _, y in made if i < 450], "doc_id long, toxic int"))
+    assert sum((r.toxicity >= 0.5) == (r.doc_id % 4 == 0) for r in scored.where("doc_id >= 450").collect()) >= 140
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert encoding.encode(none).count() == packing.pack(none).count() == exact_dedup.duplicate_groups(none).count() == 0
