@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import encoding, exact_dedup, nearest, packing, passages, repeats, sharding, similar, toxicity, url_filter
+from carelake.llm import collocations, encoding, exact_dedup, lexical, metric_join, nearest, packing, passages, repeats, sharding, similar, toxicity, url_filter
 from carelake.llm.common import table
 
 
@@ -81,3 +81,18 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.phrases(table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links with others of its label at a cosine of 0.98 or more, and the group they form."""
+    return metric_join.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
