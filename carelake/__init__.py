@@ -9,4 +9,4 @@ Every step is a DataFrame transformation; storage steps write Parquet layers
 under a warehouse root that the caller chooses.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -1,10 +1,11 @@
 """Runnable jobs, each a function of ``(spark, data_dir)`` returning a DataFrame.
 
 ``data_dir`` holds the raw tables as Parquet (``patients.parquet``,
-``doctors.parquet``, ...). Silver and the marts are built once per Spark
-application into stored layers (see ``carelake.workspace``) and read from
-there. ``as_of`` (the date birth dates and ages are judged against) defaults
-to today.
+``doctors.parquet``, ...). Silver and the marts are built once for each state of
+these tables into stored layers (see ``carelake.workspace``) and read from there.
+``as_of`` (the date birth dates and ages are judged against) defaults to today.
+Jobs that load into layers take ``store``, the folder of a warehouse that earlier
+runs may have filled; without it they use one of this application.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from carelake.plans import (
     approx,
+    changes,
     eda,
     export,
     gold,
@@ -34,7 +36,8 @@ from carelake.plans import (
     research,
 )
 from carelake.plans.publish import build_gold
-from carelake.plans.silver import AUDIT_COLUMNS, build_silver, read_audit
+from carelake.plans.silver import AUDIT_COLUMNS, build_silver, build_silver_strictly, read_audit, read_silver
+from carelake.schemas import TABLES
 from carelake.sources import landed as landed_src
 from carelake.sources.raw import read_raw, read_table
 from carelake.sources.storage import Warehouse, write_counted, literal_frame
@@ -43,7 +46,6 @@ from carelake.workspace import (
     gold_tables,
     gold_warehouse,
     named_warehouse,
-    register_gold,
     silver_load_counts,
     silver_tables,
     silver_warehouse,
@@ -83,7 +85,7 @@ def silver_billing(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
 def silver_build(spark: SparkSession, data_dir: str, as_of: AsOf = None, rerun: bool = False) -> DataFrame:
     """Clean all raw tables into silver, parents first; counts per table.
 
-    The load runs once per application into its warehouse and its counts are
+    The load runs once for each state of the raw tables and its counts are
     returned; ``rerun=True`` runs the load again over the stored silver, which
     inserts nothing and reports the same counts.
     """
@@ -129,9 +131,7 @@ dashboard_summary = _mart("dashboard_summary")
 def gold_build(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Rebuild and publish all thirteen marts; one row per mart with its row count."""
     wh = silver_warehouse(spark, data_dir, as_of)
-    counts = build_gold(spark, silver_tables(spark, data_dir, as_of), wh, "gold", as_of)
-    register_gold(spark, data_dir, as_of, wh)
-    return counts
+    return build_gold(spark, silver_tables(spark, data_dir, as_of), wh, "gold", as_of)
 
 
 # Profiles -------------------------------------------------------------------
@@ -317,28 +317,58 @@ def extract_tabs(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Data
     return ingest.extract_tabs(spark, _landed(spark, data_dir), wh.path("extract"))
 
 
-def bronze_load(spark: SparkSession, data_dir: str, as_of: AsOf = None, refresh: bool = False) -> DataFrame:
-    """Append landed files to bronze by header name; the load manifest."""
-    wh = Warehouse.fresh(spark, "bronze-load")
+def bronze_load(spark: SparkSession, data_dir: str, refresh: bool = False, store: str | None = None) -> DataFrame:
+    """Append landed files that bronze does not have yet, by header name; the load manifest."""
+    wh = named_warehouse(spark, data_dir, "bronze", store)
     return ingest.bronze_load(spark, _landed(spark, data_dir), wh, refresh)
 
 
+def mart_changes(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: str | None = None) -> DataFrame:
+    """Load newly landed files onto stored layers, refresh silver and marts, and report what changed in each mart.
+
+    With ``store``, the layers there are extended and must exist. Without it, a
+    first run builds them from the raw tables alone.
+    """
+    raw = read_raw(spark, data_dir)
+    if store is None:
+        first = Warehouse.fresh(spark, "marts")
+        build_silver(spark, raw, first, as_of, "first")
+        build_gold(spark, {t: read_silver(spark, first, t) for t in TABLES}, first, "first", as_of)
+        store = first.root
+    return changes.load_and_compare(spark, raw, _landed(spark, data_dir), Warehouse(store), as_of)
+
+
 # Incremental load ---------------------------------------------------------------
 
 
 def silver_incremental_load(
-    spark: SparkSession, data_dir: str, as_of: AsOf = None, runs_per_step: int | None = None
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, runs_per_step: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Load raw extracts into silver one extract run at a time; per-run counts.
 
-    The load state lives in a warehouse kept for this application and data
-    folder, so calling it again resumes at the first unfinished run (and
-    inserts nothing once every run is finished).
+    Calling it again resumes at the first unfinished run (and inserts nothing
+    once every run is finished).
     """
-    wh = named_warehouse(spark, data_dir, "incremental")
+    wh = named_warehouse(spark, data_dir, "incremental", store)
     return incremental.incremental_load(spark, read_raw(spark, data_dir), wh, as_of, runs_per_step=runs_per_step)
 
 
+def retry_rejected_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: str | None = None) -> DataFrame:
+    """Clean rejected rows again after an incremental load; rows recovered per table and extract run.
+
+    Without ``store``, the raw extracts are first loaded into a new one.
+    """
+    wh = Warehouse(store) if store else Warehouse.fresh(spark, "retry")
+    incremental.incremental_load(spark, read_raw(spark, data_dir), wh, as_of)
+    return incremental.retry_rejected(spark, wh, as_of)
+
+
+def silver_strict_load(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: str | None = None) -> DataFrame:
+    """Load silver until a table has rows that break a declared constraint; those rows, none if all is loaded."""
+    wh = Warehouse(store) if store else Warehouse.fresh(spark, "strict")
+    return build_silver_strictly(spark, read_raw(spark, data_dir), wh, as_of)
+
+
 # Export and the whole chain ----------------------------------------------------
 
 
@@ -354,10 +384,10 @@ def table_fingerprint(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, stage: str = "all", as_of: AsOf = None, run_id: str = "refresh"
+    spark: SparkSession, data_dir: str, stage: str = "all", as_of: AsOf = None, run_id: str = "refresh", store: str | None = None
 ) -> DataFrame:
-    """Run extract, bronze, silver, gold and export (or one stage); stored table counts."""
-    wh = named_warehouse(spark, data_dir, "refresh")
+    """Run extract, bronze, silver, gold and export (or one stage over the stored ones before it); stored table counts."""
+    wh = named_warehouse(spark, data_dir, "refresh", store)
     return refresh.run_refresh(spark, data_dir, wh, stage, as_of, run_id)
 
 

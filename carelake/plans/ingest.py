@@ -5,7 +5,8 @@
   the MD5 of the written bytes.
 * ``bronze_load``: append the tidy records of each landed file to the text
   bronze table named by its tab, matching columns by header name, and write
-  a load manifest with one row per expected file.
+  a load manifest with one row per expected file. Loads are numbered and count
+  once they are complete, so one that stops is simply started again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from carelake.sources.landed import (
     tidy_columns,
     tidy_records,
 )
-from carelake.sources.storage import Warehouse, read_if_exists, literal_frame
+from carelake.sources.storage import MissingLayer, Warehouse, append_rows, literal_frame, read_if_exists
 
 
 def _file_key(path: F.Column) -> F.Column:
@@ -44,14 +45,19 @@ EXTRACT_SCHEMA = T.StructType(
 )
 
 
-def tidy_texts(landed: DataFrame) -> DataFrame:
-    """The tidy CSV text of each non-empty landed file.
+def parsed_once(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+    """The records of the landed files, written to ``path`` so that each file is parsed a single time."""
+    parse_landed(landed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def tidy_texts(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """The tidy CSV text of each non-empty landed file, from its parsed ``records``.
 
     Columns: source_path, tab, rows, columns, text (header line, then kept
     records in their original order, each line ending in a line break except
     the last, which the text writer terminates).
     """
-    records = parse_landed(landed)
     cols = tidy_columns(records)
     header = cols.groupBy("path").agg(
         F.array_join(
@@ -88,7 +94,8 @@ def extract_tabs(spark: SparkSession, landed: DataFrame, out_dir: str) -> DataFr
     An empty (0-byte) source is an error for that tab: it is not written and
     gets no row. The reported md5 is computed from the bytes read back.
     """
-    texts = tidy_texts(landed).withColumn("file_key", _file_key(F.col("source_path")))
+    records = parsed_once(spark, landed, f"{out_dir.rstrip('/')}-records")
+    texts = tidy_texts(landed, records).withColumn("file_key", _file_key(F.col("source_path")))
     texts.select("file_key", "text").write.mode("overwrite").partitionBy("file_key").text(out_dir)
     written = (
         spark.read.format("binaryFile")
@@ -114,16 +121,16 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def bronze_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def bronze_rows(landed: DataFrame, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Tidy records mapped onto bronze columns, and a per-file verdict.
 
     Returns ``(rows, verdict)``: rows has the tab's source columns (NULL when
     the file lacks them) plus lineage (src_file = landed path, src_line =
     record number, extracted_at = landed_at) and ``tab``; verdict has path,
     tab and ``unknown``, the tidy columns that match no bronze column (a file
-    with any is not loaded).
+    with any is not loaded). ``records`` are the parsed files, if at hand.
     """
-    records = parse_landed(landed)
+    records = parse_landed(landed) if records is None else records
     cols = tidy_columns(records)
     allowed = F.create_map(
         *[x for t in TABLES for x in (F.lit(t), F.array(*[F.lit(c) for c in RAW_COLUMNS[t]]))]
@@ -166,18 +173,35 @@ def landed_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+LOADS_SCHEMA = T.StructType([T.StructField("load", T.LongType()), T.StructField("snapshot", T.LongType())])
+
+
+def finished_loads(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
+    """(load, snapshot) of every finished bronze load, oldest first; one row per call of ``bronze_load``."""
+    rows = read_if_exists(spark, wh.path("bronze", "loads"), LOADS_SCHEMA)
+    return sorted((r["load"], r["snapshot"]) for r in rows.collect()) if rows is not None else []
+
+
+def live_loads(loads: list[tuple[int, int]]) -> list[int]:
+    """The loads that make up bronze now: those since it was last emptied."""
+    return [load for load, snapshot in loads if snapshot == loads[-1][1]]
+
+
+def read_manifest(spark: SparkSession, wh: Warehouse, loads: list[int]) -> DataFrame:
+    """The manifest rows of some loads."""
+    schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("load", T.LongType())])
+    return spark.read.schema(schema).parquet(wh.path("bronze", "files")).where(F.col("load").isin(loads))
+
+
 def bronze_table(spark: SparkSession, raw: DataFrame | None, wh: Warehouse, table: str) -> DataFrame:
-    """A bronze table: the given raw rows plus every landed row of its tab."""
-    parts = [] if raw is None else [raw.select(*RAW_COLUMNS[table], *LINEAGE)]
-    landed = read_if_exists(spark, wh.path("bronze", "landed"), landed_schema())
-    if landed is not None:
-        parts.append(landed.where(F.col("tab") == table).select(*RAW_COLUMNS[table], *LINEAGE))
-    if not parts:
-        return literal_frame(spark, [], raw_schema(table))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """A bronze table: the given raw rows plus every landed row of its tab; ``MissingLayer`` before the first load."""
+    loads = finished_loads(spark, wh)
+    if not loads:
+        raise MissingLayer(f"no bronze load is finished in {wh.root}")
+    schema = T.StructType([*landed_schema().fields, T.StructField("load", T.LongType())])
+    landed = spark.read.schema(schema).parquet(wh.path("bronze", "landed"))
+    rows = landed.where(F.col("load").isin(live_loads(loads)) & (F.col("tab") == table)).select(*RAW_COLUMNS[table], *LINEAGE)
+    return rows if raw is None else raw.select(*RAW_COLUMNS[table], *LINEAGE).unionByName(rows)
 
 
 def bronze_load(spark: SparkSession, landed: DataFrame, wh: Warehouse, refresh: bool = False) -> DataFrame:
@@ -186,20 +210,36 @@ def bronze_load(spark: SparkSession, landed: DataFrame, wh: Warehouse, refresh:
     Expected files are ``<folder>/<tab>.csv`` for every landing folder and each
     of the five tabs. A present file is 'loaded' (0-byte and header-only files
     with 0 rows) or 'failed' when a column matches no bronze column; an absent
-    one is 'missing_file' with 0 rows and no checksum. Every tab is written in
-    one pass, partitioned by tab. The warehouse's bronze holds landed rows
-    only (``bronze_table`` adds the raw tables a caller passes); ``refresh``
-    empties it first, so only this load's rows remain, instead of appending.
-    The manifest is written (overwritten) to the warehouse and returned.
+    one is 'missing_file' with 0 rows and no checksum. The warehouse's bronze
+    holds landed rows only (``bronze_table`` adds the raw tables a caller passes).
+
+    A file that bronze already has, with the same checksum, is not appended
+    again; the manifest repeats its row. ``refresh`` starts a new snapshot with
+    this load's rows alone. Readers see a load once it is complete; what a
+    stopped load has written is replaced by the next.
     """
-    rows, verdict = bronze_rows(landed)
-    target = wh.path("bronze", "landed")
-    batch = wh.path("bronze", "_batch")
-    rows.select(*LANDED_COLUMNS, "src_file", "src_line", "extracted_at", "tab").write.mode("overwrite").parquet(batch)
-    stored = spark.read.schema(landed_schema()).parquet(batch)
-    stored.write.mode("overwrite" if refresh else "append").partitionBy("tab").parquet(target)
-    loaded = stored.groupBy(F.col("src_file").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    loads = finished_loads(spark, wh)
+    number = loads[-1][0] + 1 if loads else 1
+    snapshot = (loads[-1][1] if loads else 0) + (1 if refresh or not loads else 0)
     sums = checksums(landed).select(F.col("path").alias("file"), F.col("md5").alias("checksum"))
+    kept, new = literal_frame(spark, [], MANIFEST_SCHEMA), landed
+    if loads and not refresh:
+        before = read_manifest(spark, wh, live_loads(loads)).where("status = 'loaded'").select(*MANIFEST_SCHEMA.names).distinct()
+        kept = before.join(sums, ["file", "checksum"], "left_semi")
+        new = landed.join(kept.select(F.col("file").alias("path")), "path", "left_anti")
+    records = parsed_once(spark, new, wh.path("bronze", "records", str(number)))
+    rows, verdict = bronze_rows(new, records)
+    (
+        rows.select(*LANDED_COLUMNS, "src_file", "src_line", "extracted_at", "tab", F.lit(number).alias("load"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load", "tab")
+        .parquet(wh.path("bronze", "landed"))
+    )
+    schema = T.StructType([*landed_schema().fields, T.StructField("load", T.LongType())])
+    stored = read_if_exists(spark, wh.path("bronze", "landed"), schema).where(F.col("load") == number)
+    counts = stored.groupBy(F.col("src_file").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    loaded = counts.unionByName(kept.select("file", F.col("rows").alias("n")))
     folders = landed.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct()
     expected = folders.select("folder", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("tab")).select(
         F.concat_ws("/", "folder", F.concat("tab", F.lit(".csv"))).alias("file"), "tab"
@@ -223,6 +263,8 @@ def bronze_load(spark: SparkSession, landed: DataFrame, wh: Warehouse, refresh:
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows"),
         F.when(F.col("landed_tab").isNotNull(), F.col("checksum")).alias("checksum"),
         status.alias("status"),
+        F.lit(number).alias("load"),
     )
-    manifest.write.mode("overwrite").parquet(wh.path("bronze", "_manifest"))
-    return spark.read.parquet(wh.path("bronze", "_manifest"))
+    manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(wh.path("bronze", "files"))
+    append_rows(spark, [(number, snapshot)], LOADS_SCHEMA, wh.path("bronze", "loads"))
+    return read_manifest(spark, wh, [number]).drop("load")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.plans.gold import MARTS, PAID_BY_DOCTOR_MONTH, build_mart, paid_by_doctor_month
-from carelake.sources.storage import Warehouse, read_if_exists, write_counted, literal_frame
+from carelake.sources.storage import MissingLayer, Warehouse, literal_frame, read_if_exists, write_counted
 
 PUBLISHED_SCHEMA = T.StructType(
     [
@@ -73,8 +73,8 @@ def published_run(spark: SparkSession, wh: Warehouse) -> str | None:
 
 
 def read_gold(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    """The marts of the newest published set, by name."""
+    """The marts of the newest published set, by name; ``MissingLayer`` if none was published."""
     run_path = published_run(spark, wh)
     if run_path is None:
-        raise RuntimeError("no published mart set")
+        raise MissingLayer(f"no marts are published in {wh.root}")
     return {name: spark.read.parquet(f"{run_path}/{name}") for name in MARTS}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carelake.functions.parsing import lenient_int, strict_int
 from carelake.plans.silver import (
     APPOINTMENT_STATUSES,
+    AVAILABILITY,
     LIMITS,
     PAYMENT_METHODS,
     PAYMENT_STATUSES,
@@ -185,7 +186,7 @@ def column_profile(raw: Tables) -> DataFrame:
     return out
 
 
-NOT_NULL = {
+REQUIRED = {
     "patients": ("name", "gender", "dob"),
     "doctors": ("name", "specialization"),
     "appointments": ("patient_id", "doctor_id", "appointment_date"),
@@ -201,7 +202,10 @@ def _value_rules(table: str, as_of: dt.date) -> list[tuple[str, Column]]:
             ("gender_allowed", ~c("gender").isin("M", "F", "Other")),
             ("dob_not_future", c("dob") > F.lit(as_of)),
         ],
-        "doctors": [("years_experience_not_negative", c("years_experience") < 0)],
+        "doctors": [
+            ("years_experience_not_negative", c("years_experience") < 0),
+            ("availability_status_allowed", ~c("availability_status").isin(*AVAILABILITY)),
+        ],
         "appointments": [("status_allowed", ~c("status").isin(*APPOINTMENT_STATUSES))],
         "prescriptions": [("duration_days_not_negative", c("duration_days") < 0)],
         "billing": [
@@ -210,15 +214,17 @@ def _value_rules(table: str, as_of: dt.date) -> list[tuple[str, Column]]:
             ("payment_method_allowed", ~c("payment_method").isin(*PAYMENT_METHODS)),
         ],
     }[table]
-    rules += [(f"{col}_not_null", c(col).isNull()) for col in NOT_NULL[table]]
+    rules += [(f"{col}_required", c(col).isNull()) for col in REQUIRED[table]]
     rules += [(f"{col}_length", F.length(col) > n) for (t, col), n in LIMITS.items() if t == table]
     return rules
 
 
 def silver_constraint_report(silver: Tables, as_of: dt.date | str | None = None) -> DataFrame:
-    """Violations per declared constraint of the stored silver tables; untouched silver gives zeros.
+    """(rule, violations): rows of the stored silver tables that break each of the 41 declared constraints.
 
-    A NULL passes value and range rules; every row of a repeated key counts.
+    A rule is named ``<table>.<column>_<check>``. A key is broken by each row
+    where it is NULL or repeated; a NULL passes all other rules but ``required``.
+    Untouched silver gives zeros.
     """
     day = as_of_date(as_of)
     parts = []
@@ -226,24 +232,12 @@ def silver_constraint_report(silver: Tables, as_of: dt.date | str | None = None)
         df = silver[t]
         key = KEYS[t]
         rules = _value_rules(t, day)
-        row = df.agg(
-            F.count_if(F.col(key).isNull()).alias(f"{key}_not_null"),
-            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules],
-        )
-        names = [f"{key}_not_null"] + [n for n, _ in rules]
-        parts.append(
-            row.select(
-                F.explode(F.array(*[F.struct(F.lit(f"{t}.{n}").alias("rule"), F.col(n).cast("long").alias("violations")) for n in names]))
-            ).select("col.*")
-        )
-        dup = (
-            df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-            .select(F.lit(f"{t}.{key}_unique").alias("rule"), F.col("violations").cast("long"))
-        )
-        parts.append(dup)
+        row = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules])
+        named = [F.struct(F.lit(f"{t}.{n}").alias("rule"), F.col(n).cast("long").alias("violations")) for n, _ in rules]
+        parts.append(row.select(F.explode(F.array(*named))).select("col.*"))
+        rows = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)
+        dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias("violations"))
+        parts.append(dup.select(F.lit(f"{t}.{key}_unique").alias("rule"), "violations"))
     for child, col, parent in LINKS:
         keys = silver[parent].select(F.col(KEYS[parent]).alias("_ref")).distinct()
         orphans = silver[child].where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_ref"), "left_anti")

@@ -1,7 +1,7 @@
 """The whole chain, or one stage of it: extract, bronze, silver, gold, export.
 
 Each stage reads what the stage before stored in the same warehouse, and
-every stage is idempotent: landed rows replace earlier landed rows, silver
+fails if that is missing. Every stage is idempotent: landed rows replace earlier landed rows, silver
 inserts only new keys, the audit replaces its run's partitions, marts are
 published as a new complete set and exports overwrite. Rerunning with the
 same inputs, ``as_of`` and ``run_id`` leaves every stored table unchanged,
@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 
 from carelake.plans.export import gold_export
 from carelake.plans.gold import MARTS
-from carelake.plans.ingest import bronze_load, bronze_table, extract_tabs
+from carelake.plans.ingest import bronze_load, bronze_table, extract_tabs, finished_loads
 from carelake.plans.publish import build_gold, published_run, read_gold
 from carelake.plans.silver import build_silver, read_audit, read_silver
 from carelake.schemas import TABLES
 from carelake.sources.raw import read_raw, read_table
-from carelake.sources.storage import Warehouse, literal_frame
+from carelake.sources.storage import Warehouse, exists, literal_frame
 
 STAGES = ("extract", "bronze", "silver", "gold", "export")
 
@@ -71,14 +71,14 @@ def run_refresh(
 
 
 def stored_tables(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
-    """Row counts of every stored table of the warehouse."""
+    """Row counts of the tables that the warehouse holds so far."""
     raw = read_raw(spark, data_dir)
     rows = []
-    for t in TABLES:
-        rows.append(("bronze", t, bronze_table(spark, raw[t], wh, t).count()))
-    for t in TABLES:
-        rows.append(("silver", t, read_silver(spark, wh, t).count()))
-    rows.append(("audit", "reject_audit", read_audit(spark, wh).count()))
+    if finished_loads(spark, wh):
+        rows += [("bronze", t, bronze_table(spark, raw[t], wh, t).count()) for t in TABLES]
+    rows += [("silver", t, read_silver(spark, wh, t).count()) for t in TABLES if exists(spark, wh.silver(t))]
+    if exists(spark, wh.audit):
+        rows.append(("audit", "reject_audit", read_audit(spark, wh).count()))
     if published_run(spark, wh) is not None:
         gold = read_gold(spark, wh)
         for name in MARTS:

@@ -11,9 +11,10 @@ rejects that patient's appointments, and their prescriptions and bills.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from carelake.operators.expand import number_copies
 from carelake.operators.validate import first_by_order, first_failure, insert_if_absent, mark_parent
 from carelake.schemas import KEYS, LINEAGE, RAW_COLUMNS, ROW_ORDER, SILVER_COLUMNS, SILVER_SCHEMAS, TABLES
 from carelake.sources.raw import with_missing_as_null
-from carelake.sources.storage import Warehouse, read_if_exists, write_counted, literal_frame
+from carelake.sources.storage import Warehouse, append_rows, literal_frame, read_if_exists, read_layer, write_counted
 
 APPOINTMENT_STATUSES = ("Scheduled", "Completed", "Cancelled")
 PAYMENT_STATUSES = ("Paid", "Pending")
@@ -385,44 +386,113 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def read_silver(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    """A stored silver table (empty with its schema if nothing is stored yet)."""
-    df = read_if_exists(spark, wh.silver(table), SILVER_SCHEMAS[table])
-    return df if df is not None else literal_frame(spark, [], SILVER_SCHEMAS[table])
+    """A stored silver table; ``MissingLayer`` if silver was never built."""
+    return read_layer(spark, wh.silver(table), SILVER_SCHEMAS[table])
 
 
-def write_audit(audit: DataFrame, wh: Warehouse) -> None:
-    """Write audit rows, replacing only the (table, run) partitions present in ``audit``."""
+ATTEMPTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("attempt", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+    ]
+)
+
+
+def write_audit(audit: DataFrame, wh: Warehouse, table: str, run_ids: Sequence[str]) -> None:
+    """Write the rejects of ``table`` in ``run_ids`` as their newest attempt.
+
+    The attempt is listed once its rows are written. It takes the place of
+    earlier ones, also where it has no rows.
+    """
+    attempt = time.time_ns() // 1000
     (
-        audit.write.mode("overwrite")
+        audit.withColumn("attempt", F.lit(attempt))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name", "run_id")
+        .partitionBy("table_name", "run_id", "attempt")
         .parquet(wh.audit)
     )
+    listed = T.StructType(ATTEMPTS_SCHEMA.fields[:2])
+    append_rows(audit.sparkSession, [(run, attempt) for run in run_ids], listed, wh.attempts(table))
 
 
 def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    df = read_if_exists(spark, wh.audit, AUDIT_SCHEMA)
-    if df is None:
-        return literal_frame(spark, [], AUDIT_SCHEMA)
-    return df.select(*AUDIT_COLUMNS)
+    """The rejects of the newest attempt of every run."""
+    stored = read_layer(spark, wh.audit, T.StructType([*AUDIT_SCHEMA.fields, T.StructField("attempt", T.LongType())]))
+    attempts = read_if_exists(spark, wh.attempts(), ATTEMPTS_SCHEMA)
+    if attempts is not None:
+        newest = attempts.groupBy("table_name", "run_id").agg(F.max("attempt").alias("attempt"))
+        stored = stored.join(newest, ["table_name", "run_id", "attempt"], "left_semi")
+    return stored.select(*AUDIT_COLUMNS)
 
 
-def _load_table(
+CONSTRAINT = "Constraint violated: "
+
+
+def rows_at_fault(staged: DataFrame, table: str) -> DataFrame:
+    """Raw rows that break a declared constraint, each once: table_name, src_file, src_line, column_name, value.
+
+    ``staged`` holds checked rows; ``value`` is the column's raw text.
+    """
+    column = F.substring_index("reason", CONSTRAINT, -1)
+    value = F.coalesce(*[F.when(F.col("column_name") == c, F.col(f"raw.{c}")) for c in RAW_COLUMNS[table]])
+    return (
+        staged.where(F.col("reason").startswith(CONSTRAINT))
+        .withColumn("column_name", column)
+        .select(F.lit(table).alias("table_name"), "src_file", "src_line", "column_name", value.alias("value"))
+        .dropDuplicates(["src_file", "src_line"])
+    )
+
+
+FAULTS_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("src_file", T.StringType()),
+        T.StructField("src_line", T.LongType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def build_silver_strictly(
     spark: SparkSession,
-    raw: DataFrame,
-    table: str,
+    raw: Mapping[str, DataFrame],
     wh: Warehouse,
-    as_of,
-    run_id: str,
-    run_time: dt.datetime,
-) -> tuple:
+    as_of: dt.date | str | None = None,
+    run_id: str = "load",
+) -> DataFrame:
+    """Clean and store table after table until one has a row that breaks a declared constraint.
+
+    Nothing of that table is stored and later ones are not cleaned; tables before
+    it stay. Other rejects are audited as usual and stop nothing. Returns the
+    rows at fault (``rows_at_fault``); none if all tables are stored.
+    """
+    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    for table in TABLES:
+        staged, counts = _stage_table(spark, raw[table], table, wh, as_of, run_id)
+        if counts["at_fault"]:
+            return rows_at_fault(staged, table)
+        _store_table(spark, staged, table, wh, run_id, run_time)
+    return literal_frame(spark, [], FAULTS_SCHEMA)
+
+
+def _stage_table(spark: SparkSession, raw: DataFrame, table: str, wh: Warehouse, as_of, run_id: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the checked rows of a table to staging and count them on the way."""
     parents = {p: read_silver(spark, wh, p) for p in PARENTS[table]}
-    annotated = annotate(table, raw, parents, as_of)
     checked = Observation(f"checked_{table}_{uuid.uuid4().hex[:8]}")
-    annotated.observe(
-        checked, F.count(F.lit(1)).alias("checked"), F.count_if(F.col("reason").isNull()).alias("valid")
+    annotate(table, raw, parents, as_of).observe(
+        checked,
+        F.count(F.lit(1)).alias("checked"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_if(F.col("reason").startswith(CONSTRAINT)).alias("at_fault"),
     ).write.mode("overwrite").parquet(wh.staging(run_id, table))
-    staged = spark.read.parquet(wh.staging(run_id, table))
+    return spark.read.parquet(wh.staging(run_id, table)), {name: int(n or 0) for name, n in checked.get.items()}
+
+
+def _store_table(spark: SparkSession, staged: DataFrame, table: str, wh: Warehouse, run_id: str, run_time: dt.datetime) -> int:
+    """Append the new keys of a staged table to silver and write its rejects; the rows stored in all."""
     existing = read_if_exists(spark, wh.silver(table), SILVER_SCHEMAS[table])
 
     def insert() -> int:
@@ -431,16 +501,28 @@ def _load_table(
         return before + write_counted(new, wh.silver(table), mode="append")
 
     def audit() -> None:
-        write_audit(audit_rows(staged, table, run_id, run_time), wh)
+        write_audit(audit_rows(staged, table, run_id, run_time), wh, table, [run_id])
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         stored_f = pool.submit(insert)
         audit_f = pool.submit(audit)
         stored = stored_f.result()
         audit_f.result()
-    c = checked.get
-    n_checked, n_valid = int(c["checked"]), int(c["valid"] or 0)
-    return (table, n_checked, n_valid, n_checked - n_valid, stored)
+    return stored
+
+
+def _load_table(
+    spark: SparkSession,
+    raw: DataFrame,
+    table: str,
+    wh: Warehouse,
+    as_of,
+    run_id: str,
+    run_time: dt.datetime,
+) -> tuple:
+    staged, n = _stage_table(spark, raw, table, wh, as_of, run_id)
+    stored = _store_table(spark, staged, table, wh, run_id, run_time)
+    return (table, n["checked"], n["valid"], n["checked"] - n["valid"], stored)
 
 
 # Tables whose parents are all loaded by earlier waves; tables of one wave

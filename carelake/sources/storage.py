@@ -2,12 +2,14 @@
 
 Layout (all Parquet):
 
-* ``bronze/<table>``: landed rows appended to the raw tables.
+* ``bronze/landed``, ``bronze/files`` and ``bronze/loads``: landed rows and the
+  manifest of each numbered load; a load counts once its row stands in ``loads``.
 * ``staging/<run_id>/<table>``: every checked raw row with its typed values and
   reject reason, written once per cleaning run so that the silver insert, the
   reject audit and the counts read it instead of recomputing the joins.
 * ``silver/<table>``: insert-only typed tables, one row per key.
-* ``audit/reject_audit``: partitioned by ``table_name`` and ``run_id``.
+* ``audit/reject_audit`` and ``audit/attempts``: partitioned by ``table_name``,
+  ``run_id`` and ``attempt``; readers take the newest attempt of each run.
 * ``gold/runs/<run_id>/<mart>`` plus ``gold/_published``: marts are written to a
   fresh run folder and become visible only when a publication row is appended.
 """
@@ -45,6 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+class MissingLayer(LookupError):
+    """A stored table that a step needs was never written."""
+
+
 class Warehouse:
     """Paths of the stored layers under one root folder."""
 
@@ -72,6 +78,9 @@ class Warehouse:
     def audit(self) -> str:
         return self.path("audit", "reject_audit")
 
+    def attempts(self, table: str = "") -> str:
+        return self.path("audit", "attempts", *([f"table_name={table}"] if table else []))
+
     def gold_run(self, run_id: str) -> str:
         return self.path("gold", "runs", run_id)
 
@@ -104,6 +113,19 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return df if df is not None else literal_frame(spark, [], schema)
 
 
+def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A stored table; ``MissingLayer`` if it was never written."""
+    df = read_if_exists(spark, path, schema)
+    if df is None:
+        raise MissingLayer(f"nothing is stored at {path}; run the step that writes it first")
+    return df
+
+
+def append_rows(spark: SparkSession, rows, schema, path: str) -> None:
+    """Append a few literal rows as one file, which readers see whole or not at all."""
+    literal_frame(spark, rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return read_if_exists(spark, path) is not None
 

@@ -1,9 +1,10 @@
-"""Stored layers shared by the jobs of one Spark application.
+"""Stored layers that jobs share.
 
 The job functions take ``(spark, data_dir)``. The first one that needs silver
-(or gold) builds it once into a warehouse inside the session's shared
-checkpoint folder; later jobs of the same application read the stored tables,
-just as marts are read from stored silver in production.
+(or the marts) builds it into a new warehouse and lists it in a catalogue with a
+fingerprint of its input. Later jobs find it there, also those of other
+applications if ``spark.checkpoint.dir`` names a folder that outlives them;
+input that has changed since is cleaned anew.
 """
 
 from __future__ import annotations
@@ -11,45 +12,41 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.publish import build_gold, read_gold
-from carelake.plans.silver import as_of_date, build_silver, read_silver
+from carelake.plans.publish import build_gold, published_run, read_gold
+from carelake.plans.silver import COUNTS_SCHEMA, as_of_date, build_silver, read_silver
 from carelake.schemas import TABLES
+from carelake.sources.catalogue import Catalogue, durable_dir, fingerprint
 from carelake.sources.raw import read_raw
-from carelake.sources.storage import Warehouse
+from carelake.sources.storage import Warehouse, read_layer
 
 _LOCK = threading.RLock()
-_SILVER: dict[tuple, tuple[Warehouse, DataFrame]] = {}
-_GOLD: dict[tuple, Warehouse] = {}
+_NAMED: dict[tuple, Warehouse] = {}
 
 DEFAULT_RUN_ID = "load"
 
 
-def _key(spark: SparkSession, data_dir: str, as_of) -> tuple:
-    path = data_dir if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
-    return (spark.sparkContext.applicationId, path.rstrip("/"), as_of_date(as_of).isoformat())
-
-
-def _silver_entry(spark: SparkSession, data_dir: str, as_of) -> tuple[Warehouse, DataFrame]:
-    key = _key(spark, data_dir, as_of)
+def silver_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
+    """Warehouse holding silver (and the reject audit) built from ``data_dir``'s raw tables as they are now."""
+    mark = fingerprint(spark, data_dir, TABLES, as_of_date(as_of).isoformat())
+    catalogue = Catalogue(durable_dir(spark))
     with _LOCK:
-        if key not in _SILVER:
-            wh = Warehouse.fresh(spark, "layers")
+        root = catalogue.find(spark, "silver", mark)
+        if root is None:
+            root = f"{durable_dir(spark)}/layers-{uuid.uuid4().hex[:12]}"
+            wh = Warehouse(root)
             counts = build_silver(spark, read_raw(spark, data_dir), wh, as_of, DEFAULT_RUN_ID)
-            _SILVER[key] = (wh, counts)
-        return _SILVER[key]
-
-
-def silver_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
-    """Warehouse holding silver (and the reject audit) built from ``data_dir``'s raw tables."""
-    return _silver_entry(spark, data_dir, as_of)[0]
+            counts.coalesce(1).write.parquet(wh.path("load_counts"))
+            catalogue.add(spark, "silver", mark, root)
+        return Warehouse(root)
 
 
 def silver_load_counts(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Per-table counts (checked, valid, rejected, stored) of the load that built silver."""
-    return _silver_entry(spark, data_dir, as_of)[1]
+    return read_layer(spark, silver_warehouse(spark, data_dir, as_of).path("load_counts"), COUNTS_SCHEMA)
 
 
 def silver_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
@@ -60,19 +57,11 @@ def silver_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | Non
 
 def gold_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
     """Warehouse whose newest published mart set was built from this silver."""
-    key = _key(spark, data_dir, as_of)
     wh = silver_warehouse(spark, data_dir, as_of)
     with _LOCK:
-        if key not in _GOLD:
-            build_gold(spark, silver_tables(spark, data_dir, as_of), wh, "gold", as_of)
-            _GOLD[key] = wh
-        return _GOLD[key]
-
-
-def register_gold(spark: SparkSession, data_dir: str, as_of: dt.date | str | None, wh: Warehouse) -> None:
-    """Record that ``wh`` holds a published mart set built from this silver."""
-    with _LOCK:
-        _GOLD[_key(spark, data_dir, as_of)] = wh
+        if published_run(spark, wh) is None:
+            build_gold(spark, {t: read_silver(spark, wh, t) for t in TABLES}, wh, "gold", as_of)
+    return wh
 
 
 def gold_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
@@ -80,12 +69,12 @@ def gold_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | None
     return read_gold(spark, gold_warehouse(spark, data_dir, as_of))
 
 
-_NAMED: dict[tuple, Warehouse] = {}
-
-
-def named_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
-    """A warehouse of this application reserved for one job over ``data_dir`` (kept across calls)."""
-    key = (spark.sparkContext.applicationId, _key(spark, data_dir, None)[1], name)
+def named_warehouse(spark: SparkSession, data_dir: str, name: str, store: str | None = None) -> Warehouse:
+    """The warehouse at ``store``; without one, this application's own for ``name`` and ``data_dir``."""
+    if store is not None:
+        return Warehouse(store)
+    folder = data_dir if ":" in data_dir else os.path.abspath(data_dir)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), name)
     with _LOCK:
         if key not in _NAMED:
             _NAMED[key] = Warehouse.fresh(spark, name)
