@@ -116,7 +116,15 @@ def with_bytes(contexts: DataFrame, texts: DataFrame, windows: Windows) -> DataF
     wanted = contexts.groupBy("uid").agg(F.collect_list(F.struct("key", "context", "n", "at")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows that repeat an id and text share a uid, and are cut once.
+        seen: set[int] = set()
         for batch in text_slices(batches):
+            uids = batch.column("uid").to_pylist()
+            first = np.zeros(len(uids), bool)
+            for i, uid in enumerate(uids):
+                first[i] = uid not in seen
+                seen.add(uid)
+            batch = batch.filter(pa.array(first))
             lists = batch.column("wanted")
             rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
             key, context, n, at = lists.flatten().flatten()
@@ -125,7 +133,7 @@ def with_bytes(contexts: DataFrame, texts: DataFrame, windows: Windows) -> DataF
             content = windows.cut(batch.column("text"), rows, np.maximum(at - windows.lead, 0), at + windows.length)
             yield pa.RecordBatch.from_arrays([key, context, n, doc_id, pa.array(np.minimum(at, windows.lead).astype(np.int32)), content], names=["key", "context", "n", "doc_id", "lead", "content"])
 
-    return texts.join(wanted, "uid").select("doc_id", "text", "wanted").mapInArrow(cut, "key long, context long, n long, doc_id long, lead int, content binary")
+    return texts.join(wanted, "uid").select("uid", "doc_id", "text", "wanted").mapInArrow(cut, "key long, context long, n long, doc_id long, lead int, content binary")
 
 
 def by_key(rows: DataFrame, most: int) -> Callable[[Callable[[pa.Table], pa.RecordBatch], str], DataFrame]:

@@ -79,7 +79,7 @@ def earlier_spans(texts: DataFrame, dealt: DataFrame, length: int, run: int) ->
     before, after = F.when(later, windows.lead).otherwise(F.col("before")), F.when(later, length).otherwise(F.col("after"))
     spans = anchors.join(known, ["key", "context"])
     spans = spans.select("uid", F.struct(F.greatest(F.col("at") - before, F.lit(0)).alias("from"), (F.col("at") + after).alias("to")).alias("span"))
-    return spans.where("span.to is not null").groupBy("uid").agg(F.collect_list("span").alias("spans"))
+    return spans.where("span.to is not null").groupBy("uid").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_earlier_passages(docs: DataFrame, length: int = 50, run: int = 8) -> DataFrame:

@@ -144,7 +144,7 @@ def repeated_spans(texts: DataFrame, dealt: DataFrame, length: int, run: int) ->
     whole = contexts.where("n > 1").select("key", "context", F.lit(windows.lead).alias("before"), F.lit(length).alias("after"))
     extents = whole.unionByName(compared.join(contexts.where("n > 1"), ["key", "context"], "left_anti"))
     spans = anchors.join(extents, ["key", "context"]).select("uid", F.struct(F.greatest(F.col("at") - F.col("before"), F.lit(0)).alias("from"), (F.col("at") + F.col("after")).alias("to")).alias("span"))
-    return spans.groupBy("uid").agg(F.collect_list("span").alias("spans"))
+    return spans.groupBy("uid").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, run: int = 64, characters: bool = False, others: tuple[str, ...] = ()) -> DataFrame:

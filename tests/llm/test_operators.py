@@ -90,6 +90,19 @@ def test_earlier_passages_are_removed(docs, rows):
         assert (r.kept, r.n_words, r.n_removed) == (" ".join(w for k, w in enumerate(own) if k not in covered), len(own), len(covered))
 
 
+def test_rows_repeated_many_times(spark):
+    """Made-up texts: two rows that each stand in the table hundreds of times, one without a doc_id, next to near copies of them."""
+    rng = random.Random(9)
+    own = [word(rng) for _ in range(150)]
+    text, near = " ".join(own), " ".join([*own[:100], "other", *own[101:]])
+    rows = [(5, text)] * 700 + [(None, near)] * 700 + [(6, near), (7, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, bytes(r.kept), len(r.spans)) for r in repeats.remove_repeats(docs).collect()]
+    assert len(left) == 1402 and set(left) == {(5, b"", 1), (None, b"", 1), (6, b"", 1), (7, b"short", 0)}
+    kept = [(r.doc_id, r.n_words, r.n_removed) for r in passages.remove_earlier_passages(docs).collect()]
+    assert len(kept) == 1402 and set(kept) == {(5, 150, 0), (None, 150, 150), (6, 150, 100), (7, 1, 0)}
+
+
 def test_similar_documents(docs, rows):
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set() for i, w in ((i, words(t)) for i, t, *_ in rows)}
     label = {i: i for i in sets}
