@@ -21,13 +21,15 @@ from carelake.llm.tokens import coder, default_vocabulary, split_words
 
 #: Words that the broadcast table holds at most (some 10 MB).
 TABLE_WORDS = 200_000
+#: Bytes of text that are cut into words at a time; the arrays this takes are many times as large.
+SLICE = 2 << 20
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word of the tokenizer's kind occurs in all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=16 << 20):
+        for batch in text_slices(batches, most=SLICE):
             words = split_words(batch.column("text"))[0].dictionary_encode()
             n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
             yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], names=["word", "n"])
@@ -73,7 +75,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, table_words: int = TA
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(vocabulary)
         own.learn(*shared.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=SLICE):
             ids, before = own.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
