@@ -27,7 +27,7 @@ from carelake.operators.graph import connected_components
 PARTS, BROKEN = 2, 1
 #: Shingles for each part of a partition in the smallest sets of a band; a band's largest sets have twice as many.
 FILL = 1.5
-SIGNATURES_PER_BUCKET = 2_000_000
+SIGNATURES_PER_BUCKET = 1_000_000
 #: Earlier groups that are listed with a set, so that a pair is not reported again; a shorter list repeats pairs but loses none.
 LISTED = 32
 
@@ -179,7 +179,8 @@ def shared_groups(texts: DataFrame, shingle: int, percent: int, total: int) -> D
             yield groups()
 
     blocks = texts.select("text").mapInArrow(sent, "bucket long, pairs binary").where("length(pairs) > 0")
-    return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(grouped, "grp long, node long").distinct()
+    # A task for each bucket: dealt by hash, several of them would meet in one.
+    return blocks.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket").mapInArrow(grouped, "grp long, node long").distinct()
 
 
 def plausible_pairs(groups: DataFrame, percent: int, leaders: bool) -> DataFrame:
