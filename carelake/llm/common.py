@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,27 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Who keeps a list of the tables that are stored.
+_LISTS: list[list[str]] = []
+
+
+@contextmanager
+def listing_stored(paths: list[str]) -> Iterator[None]:
+    """Add the path of each table that is ``stored`` inside to ``paths``."""
+    _LISTS.append(paths)
+    try:
+        yield
+    finally:
+        _LISTS.remove(paths)
+
+
+def remove_stored(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Delete tables of ``listing_stored``; what was computed from them must be written elsewhere by now."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
@@ -29,6 +51,8 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    for paths in _LISTS:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
