@@ -1,14 +1,41 @@
-"""From raw documents to training sequences: toxicity, exact and near duplicates, repeated passages, packing."""
+"""From raw documents to training sequences: toxicity, exact and near duplicates, repeated passages, packing.
+
+Write the result of a stage before the next one is called: that first deletes
+the tables that earlier stages have stored on their way, unless its documents are
+still to be computed from them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import exact_dedup, packing, repeats, similar, toxicity
-from carelake.llm.common import stored, table
+from carelake.llm.common import listing_stored, remove_stored, stored, table
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_LEFT: list[str] = []
+
+
+def stage(function: Stage) -> Stage:
+    """Delete what earlier stages have stored and ``docs`` doesn't read, and list what this one stores."""
+
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        read = "\n".join(docs.inputFiles())
+        needed = [path for path in _LEFT if path.rsplit("/", 1)[-1] in read]
+        remove_stored(spark, set(_LEFT) - set(needed))
+        _LEFT[:] = needed
+        with listing_stored(_LEFT):
+            return function(spark, docs, sf_dir)
+
+    return run_stage
 
 
+@stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half; the models learn from the table ``labels``."""
     scored = toxicity.score(docs, table(spark, sf_dir, "labels"))
@@ -32,6 +59,7 @@ def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
+@stage
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     rows = keyed(docs)
@@ -39,6 +67,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return one_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("grp")))
 
 
+@stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by a similarity of 0.8 or more."""
     rows = keyed(docs)
@@ -46,6 +75,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return one_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("grp")))
 
 
+@stage
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that the corpus repeats; ``n_chars`` counts what is left."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
@@ -56,6 +86,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cut.select(docs.columns)
 
 
+@stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 1,024 tokens."""
     return packing.pack(docs, longest=1024)
@@ -72,7 +103,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``, each stored before the next reads it."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs, before = table(spark, sf_dir, "documents"), []
+    for _, apply in STAGES[:-1]:
+        result, written = apply(spark, docs, sf_dir), []
+        with listing_stored(written):
+            docs = stored(result)
+        remove_stored(spark, before)
+        before = written
     return STAGES[-1][1](spark, docs, sf_dir)
