@@ -17,3 +17,16 @@ def test_one_row_of_each_text_stays(spark):
         found = [tuple(r) for r in kept.collect()]
         assert len(found) == 4 and set(found) == expected
         assert {tuple(r) for r in corpus_pipeline.cut_repeats(spark, kept, "").collect()} == expected
+
+
+def test_stages_leave_no_tables_behind(spark, tmp_path):
+    """A written result lets the next stage delete what the stage before it has stored; one still to be computed does not."""
+    docs = spark.createDataFrame([(i, f"made-up text {i % 3}") for i in range(6)], "doc_id long, text string")
+    left = corpus_pipeline._LEFT
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    first = set(left)
+    near = corpus_pipeline.drop_near_copies(spark, kept, "")
+    assert first & set(left) and near.count() == 3
+    near.write.parquet(str(tmp_path / "near"))
+    corpus_pipeline.cut_repeats(spark, spark.read.parquet(str(tmp_path / "near")), "")
+    assert not first & set(left)
