@@ -45,6 +45,7 @@ from carelake.workspace import (
     DEFAULT_RUN_ID,
     gold_tables,
     gold_warehouse,
+    load_silver,
     named_warehouse,
     silver_load_counts,
     silver_tables,
@@ -85,12 +86,12 @@ def silver_billing(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
 def silver_build(spark: SparkSession, data_dir: str, as_of: AsOf = None, rerun: bool = False) -> DataFrame:
     """Clean all raw tables into silver, parents first; counts per table.
 
-    The load runs once for each state of the raw tables and its counts are
-    returned; ``rerun=True`` runs the load again over the stored silver, which
-    inserts nothing and reports the same counts.
+    Each call loads into new layers, which later jobs read. ``rerun=True`` runs
+    the load over the stored silver instead, which inserts nothing and reports
+    the same counts.
     """
     if not rerun:
-        return silver_load_counts(spark, data_dir, as_of)
+        return silver_load_counts(spark, load_silver(spark, data_dir, as_of))
     wh = silver_warehouse(spark, data_dir, as_of)
     return build_silver(spark, read_raw(spark, data_dir), wh, as_of, DEFAULT_RUN_ID)
 

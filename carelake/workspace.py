@@ -29,24 +29,30 @@ _NAMED: dict[tuple, Warehouse] = {}
 DEFAULT_RUN_ID = "load"
 
 
+def _input_mark(spark: SparkSession, data_dir: str, as_of: dt.date | str | None) -> str:
+    return fingerprint(spark, data_dir, TABLES, as_of_date(as_of).isoformat())
+
+
+def load_silver(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
+    """Clean ``data_dir``'s raw tables into a new warehouse, which later jobs then find."""
+    mark = _input_mark(spark, data_dir, as_of)
+    wh = Warehouse(f"{durable_dir(spark)}/layers-{uuid.uuid4().hex[:12]}")
+    counts = build_silver(spark, read_raw(spark, data_dir), wh, as_of, DEFAULT_RUN_ID)
+    counts.coalesce(1).write.parquet(wh.path("load_counts"))
+    Catalogue(durable_dir(spark)).add(spark, "silver", mark, wh.root)
+    return wh
+
+
 def silver_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
     """Warehouse holding silver (and the reject audit) built from ``data_dir``'s raw tables as they are now."""
-    mark = fingerprint(spark, data_dir, TABLES, as_of_date(as_of).isoformat())
-    catalogue = Catalogue(durable_dir(spark))
     with _LOCK:
-        root = catalogue.find(spark, "silver", mark)
-        if root is None:
-            root = f"{durable_dir(spark)}/layers-{uuid.uuid4().hex[:12]}"
-            wh = Warehouse(root)
-            counts = build_silver(spark, read_raw(spark, data_dir), wh, as_of, DEFAULT_RUN_ID)
-            counts.coalesce(1).write.parquet(wh.path("load_counts"))
-            catalogue.add(spark, "silver", mark, root)
-        return Warehouse(root)
-
-
-def silver_load_counts(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Per-table counts (checked, valid, rejected, stored) of the load that built silver."""
-    return read_layer(spark, silver_warehouse(spark, data_dir, as_of).path("load_counts"), COUNTS_SCHEMA)
+        root = Catalogue(durable_dir(spark)).find(spark, "silver", _input_mark(spark, data_dir, as_of))
+        return Warehouse(root) if root else load_silver(spark, data_dir, as_of)
+
+
+def silver_load_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per-table counts (checked, valid, rejected, stored) of the load that built the silver of ``wh``."""
+    return read_layer(spark, wh.path("load_counts"), COUNTS_SCHEMA)
 
 
 def silver_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:

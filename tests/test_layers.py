@@ -58,7 +58,7 @@ def test_silver_is_found_again_until_its_input_changes(spark, tmp_path):
     assert workspace.silver_warehouse(spark, str(tmp_path), AS_OF).root == first
     raw_frame(spark, "patients", [patient("2")]).write.mode("append").parquet(str(tmp_path / "patients.parquet"))
     assert ids(workspace.silver_tables(spark, str(tmp_path), AS_OF)["patients"], "patient_id") == [1, 2]
-    counts = {r["table_name"]: r["stored"] for r in workspace.silver_load_counts(spark, str(tmp_path), AS_OF).collect()}
+    counts = {r["table_name"]: r["stored"] for r in workspace.silver_load_counts(spark, workspace.silver_warehouse(spark, str(tmp_path), AS_OF)).collect()}
     assert counts["patients"] == 2
 
 
