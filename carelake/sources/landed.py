@@ -2,9 +2,10 @@
 
 ``landed_files`` holds one row per landed file (path, tab, landed_at and the
 whole CSV text as ``content``). Splitting a file's text into records must
-respect quoted fields that hold commas, quotes and line breaks, so each file
-is parsed by Python's ``csv`` module inside ``mapInPandas`` (one file per
-call, Arrow batches in and out); everything after that is native Spark.
+respect quoted fields that hold commas, quotes and line breaks, so texts are
+parsed by Python's ``csv`` module inside ``mapInPandas``. A long file is first
+cut where records start (``carelake.sources.records``), so that many tasks
+parse it. Everything after that is native Spark.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from carelake.functions.parsing import MISSING_TOKENS, strip_text
+from carelake.sources.records import cut_at_records
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -36,14 +38,15 @@ RECORD_SCHEMA = T.StructType(
 _OUT_BATCH = 10_000
 
 
-def parse_landed(landed: DataFrame) -> DataFrame:
+def parse_landed(landed: DataFrame, piece: int = 8 << 20) -> DataFrame:
     """Records of every landed file, with its header.
 
     Columns: path, tab, landed_at, record_no (1-based among data records; 0
     marks a header-only file), header (array of header texts as written) and
     fields (array of raw field texts). The first non-blank record is the
     header; lines with no characters are skipped; an empty file yields
-    nothing.
+    nothing. Files of more than ``piece`` bytes are parsed by several tasks,
+    with the same result; their paths must be unique.
     """
     cols = [f.name for f in RECORD_SCHEMA.fields]
     out_batch = _OUT_BATCH
@@ -53,11 +56,9 @@ def parse_landed(landed: DataFrame) -> DataFrame:
         csv.field_size_limit(2**31 - 1)  # the csv module refuses fields over 131,072 characters otherwise
         for pdf in batches:
             buf: list[tuple] = []
-            for path, tab, landed_us, content in zip(pdf["path"], pdf["tab"], pdf["landed_us"], pdf["content"]):
-                if content is None or content == "":
+            for path, tab, landed_us, content, header, n, whole in pdf.itertuples(index=False, name=None):
+                if not content:
                     continue
-                header = None
-                n = 0
                 for rec in csv.reader(io.StringIO(content, newline="")):
                     if not rec:
                         continue
@@ -69,13 +70,17 @@ def parse_landed(landed: DataFrame) -> DataFrame:
                     if len(buf) >= out_batch:
                         yield pd.DataFrame(buf, columns=cols)
                         buf = []
-                if header is not None and n == 0:
+                if whole and header is not None and n == 0:
                     buf.append((path, tab, landed_us, 0, header, None))
             if buf:
                 yield pd.DataFrame(buf, columns=cols)
 
     src = landed.select("path", "tab", F.unix_micros("landed_at").alias("landed_us"), "content")
-    parsed = src.mapInPandas(split_records, RECORD_SCHEMA)
+    is_long = F.octet_length("content") > piece
+    short = src.where(~is_long).select(
+        "*", F.lit(None).cast("array<string>").alias("header"), F.lit(0).cast("long").alias("before"), F.lit(True).alias("whole")
+    )
+    parsed = short.unionByName(cut_at_records(src.where(is_long), piece)).mapInPandas(split_records, RECORD_SCHEMA)
     return parsed.select(
         "path", "tab", F.timestamp_micros("landed_us").alias("landed_at"), "record_no", "header", "fields"
     )
