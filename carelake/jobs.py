@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from carelake.plans import (
     approx,
     changes,
+    corrections,
     eda,
     export,
     gold,
@@ -35,7 +36,7 @@ from carelake.plans import (
     refresh,
     research,
 )
-from carelake.plans.publish import build_gold
+from carelake.plans.publish import build_gold, read_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, build_silver_strictly, read_audit, read_silver
 from carelake.schemas import TABLES
 from carelake.sources import landed as landed_src
@@ -43,6 +44,7 @@ from carelake.sources.raw import read_raw, read_table
 from carelake.sources.storage import Warehouse, write_counted, literal_frame
 from carelake.workspace import (
     DEFAULT_RUN_ID,
+    corrected_warehouse,
     gold_tables,
     gold_warehouse,
     load_silver,
@@ -339,6 +341,27 @@ def mart_changes(spark: SparkSession, data_dir: str, as_of: AsOf = None, store:
     return changes.load_and_compare(spark, raw, _landed(spark, data_dir), Warehouse(store), as_of)
 
 
+# Corrections ----------------------------------------------------------------------
+
+
+def apply_corrections(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Bring silver and the marts up to the last valid version of every row; the dashboard's measures before and after."""
+    before = gold.dashboard_summary(silver_tables(spark, data_dir, as_of))
+    after = read_gold(spark, corrected_warehouse(spark, data_dir, as_of))["dashboard_summary"]
+    return corrections.compare_summaries(before, after)
+
+
+def visit_billing_audit(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Visits and bills that don't fit together, by the last valid version of each."""
+    wh = corrected_warehouse(spark, data_dir, as_of)
+    return corrections.visit_billing_audit({t: read_silver(spark, wh, t) for t in TABLES}, reject_audit(spark, data_dir, as_of))
+
+
+def reminder_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visits end, by how far ahead they were booked and how patients answered the reminders."""
+    return corrections.reminder_outcomes(read_raw(spark, data_dir)["appointments"], read_table(spark, data_dir, "bookings"))
+
+
 # Incremental load ---------------------------------------------------------------
 
 

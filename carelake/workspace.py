@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.plans.corrections import correct_silver
 from carelake.plans.publish import build_gold, published_run, read_gold
 from carelake.plans.silver import COUNTS_SCHEMA, as_of_date, build_silver, read_silver
 from carelake.schemas import TABLES
@@ -61,6 +62,21 @@ def silver_tables(spark: SparkSession, data_dir: str, as_of: dt.date | str | Non
     return {t: read_silver(spark, wh, t) for t in TABLES}
 
 
+def corrected_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
+    """Warehouse holding the last valid version of every silver row, and the marts over them."""
+    first = silver_warehouse(spark, data_dir, as_of)
+    with _LOCK:
+        catalogue, mark = Catalogue(durable_dir(spark)), _input_mark(spark, data_dir, as_of)
+        root = catalogue.find(spark, "corrected", mark)
+        if root:
+            return Warehouse(root)
+        wh = Warehouse(f"{durable_dir(spark)}/corrected-{uuid.uuid4().hex[:12]}")
+        checked = {t: spark.read.parquet(first.staging(DEFAULT_RUN_ID, t)) for t in TABLES}
+        correct_silver(spark, {t: read_silver(spark, first, t) for t in TABLES}, checked, wh, as_of)
+        catalogue.add(spark, "corrected", mark, wh.root)
+        return wh
+
+
 def gold_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> Warehouse:
     """Warehouse whose newest published mart set was built from this silver."""
     wh = silver_warehouse(spark, data_dir, as_of)
