@@ -144,6 +144,18 @@ def test_url_rules_and_templates(spark):
     assert (got[8].verdict, got[9].verdict) == ("block", "allow")
 
 
+def test_templates_of_hosts_without_labels_and_deep_paths(spark):
+    """Every segment counts, and a host that no label names goes by the template on others. Urls are made up for the test."""
+    deep = "/".join("abcdefghijkl")
+    labels = [(f"http://{h}.org/{deep}/{end}/{i}", int(end == "buy")) for h in "xy" for end in ("buy", "news") for i in range(20)]
+    urls = [f"http://new.net/{deep}/buy/9", f"http://new.net/{deep}/news/9", f"http://x.org/{deep}/buy/77", None, "http://long.net" + "/s" * 3000]
+    pages = spark.createDataFrame(list(enumerate(urls)) + [(0, urls[0])], "page_id long, url string")
+    got = url_filter.judge_urls(pages, [], spark.createDataFrame(labels, "url string, bad int")).collect()
+    assert sorted((r.page_id, r.verdict) for r in got)[:4] == [(0, "block"), (0, "block"), (1, "allow"), (2, "block")]
+    assert len(got) == 6
+    assert url_filter.judge_urls(pages.limit(0), []).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults are made up for the test: a few invented words."""
     rng = random.Random(3)
