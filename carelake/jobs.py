@@ -31,10 +31,12 @@ from carelake.plans import (
     linkage,
     marts_extra,
     models,
+    persons,
     quality,
     reconcile,
     refresh,
     research,
+    withdrawal,
 )
 from carelake.plans.publish import build_gold, read_gold
 from carelake.plans.silver import AUDIT_COLUMNS, build_silver, build_silver_strictly, read_audit, read_silver
@@ -164,7 +166,7 @@ REPORT_SCHEMA = T.StructType([T.StructField("analysis", T.StringType()), T.Struc
 
 
 def eda_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Compute and store all ten profiles; one row per analysis with its row count."""
+    """Compute and store all profiles whose columns are there; one row per analysis with its row count."""
     wh = silver_warehouse(spark, data_dir, as_of)
     silver = silver_tables(spark, data_dir, as_of)
 
@@ -173,7 +175,7 @@ def eda_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFr
         return name, write_counted(fn(silver), wh.path("eda", name))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(store, eda.ANALYSES.items()))
+        rows = list(pool.map(store, eda.possible_analyses(silver).items()))
     return literal_frame(spark, rows, REPORT_SCHEMA)
 
 
@@ -362,6 +364,26 @@ def reminder_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.reminder_outcomes(read_raw(spark, data_dir)["appointments"], read_table(spark, data_dir, "bookings"))
 
 
+def merge_duplicate_patients(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: str | None = None) -> DataFrame:
+    """Merge patients registered more than once, in a new copy of silver and its marts; the removed ids and what moved.
+
+    ``store`` names the folder for that copy, to load into later.
+    """
+    target = Warehouse(store) if store else Warehouse.fresh(spark, "persons")
+    return persons.merge_duplicates(spark, silver_warehouse(spark, data_dir, as_of), target, as_of)
+
+
+def withdraw_extract(
+    spark: SparkSession, data_dir: str, run: dt.datetime | None = None, as_of: AsOf = None, store: str | None = None
+) -> DataFrame:
+    """Take an extract run (default: the latest) back out of a new copy of all layers; what each table lost.
+
+    ``store`` names the folder for that copy.
+    """
+    target = Warehouse(store) if store else Warehouse.fresh(spark, "withdrawn")
+    return withdrawal.withdraw_run(spark, read_raw(spark, data_dir), silver_tables(spark, data_dir, as_of), target, run, as_of)
+
+
 # Incremental load ---------------------------------------------------------------
 
 

@@ -150,3 +150,17 @@ ANALYSES: dict[str, Callable[[Silver], DataFrame]] = {
     "eda_appointments_by_weekday": eda_appointments_by_weekday,
     "eda_billing_by_method": eda_billing_by_method,
 }
+
+# Analyses of a column that goes by several names: its table and candidates.
+CHOSEN_COLUMNS = {
+    "eda_billing_iqr": ("billing", AMOUNT_COLUMNS),
+    "eda_billing_histogram": ("billing", AMOUNT_COLUMNS),
+    "eda_billing_boxplot": ("billing", AMOUNT_COLUMNS),
+    "eda_daily_appointments": ("appointments", DATE_COLUMNS),
+}
+
+
+def possible_analyses(silver: Silver) -> dict[str, Callable[[Silver], DataFrame]]:
+    """``ANALYSES`` without those that find none of their candidate columns."""
+    lacking = {name for name, (table, names) in CHOSEN_COLUMNS.items() if resolve_column(silver[table], names) is None}
+    return {name: analysis for name, analysis in ANALYSES.items() if name not in lacking}

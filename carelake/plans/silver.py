@@ -478,9 +478,23 @@ def build_silver_strictly(
     return literal_frame(spark, [], FAULTS_SCHEMA)
 
 
+MERGED_SCHEMA = T.StructType([T.StructField("patient_id", T.LongType()), T.StructField("merged_into", T.LongType())])
+
+
+def with_kept_ids(raw: DataFrame, merged: DataFrame) -> DataFrame:
+    """Raw rows that name a patient merged into another, with the id of the one that was kept."""
+    columns = raw.columns
+    ids = merged.select(F.col("patient_id").alias("_removed"), "merged_into")
+    found = raw.withColumn("_id", strict_int("patient_id")).join(ids, F.col("_id") == F.col("_removed"), "left")
+    kept = F.coalesce(F.col("merged_into").cast("string"), "patient_id").alias("patient_id")
+    return found.select(*[kept if c == "patient_id" else c for c in columns])
+
+
 def _stage_table(spark: SparkSession, raw: DataFrame, table: str, wh: Warehouse, as_of, run_id: str) -> tuple[DataFrame, dict[str, int]]:
     """Write the checked rows of a table to staging and count them on the way."""
     parents = {p: read_silver(spark, wh, p) for p in PARENTS[table]}
+    merged = read_if_exists(spark, wh.merged_patients, MERGED_SCHEMA) if "patient_id" in RAW_COLUMNS[table] else None
+    raw = raw if merged is None else with_kept_ids(raw, merged)
     checked = Observation(f"checked_{table}_{uuid.uuid4().hex[:8]}")
     annotate(table, raw, parents, as_of).observe(
         checked,

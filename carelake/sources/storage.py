@@ -74,6 +74,10 @@ class Warehouse:
     def silver(self, table: str) -> str:
         return self.path("silver", table)
 
+    @property
+    def merged_patients(self) -> str:
+        return self.path("merges", "patients")
+
     @property
     def audit(self) -> str:
         return self.path("audit", "reject_audit")

@@ -31,3 +31,12 @@ def test_daily_window_ends_at_latest_date(spark):
     silver["appointments"] = spark.createDataFrame(appts, SILVER_SCHEMAS["appointments"])
     got = [r["day"] for r in eda.eda_daily_appointments(silver).collect()]
     assert got == [dt.date(2024, 2, 1), dt.date(2024, 7, 15)]
+
+
+def test_analyses_without_their_column_are_skipped(spark):
+    silver = {t: spark.createDataFrame([], SILVER_SCHEMAS[t]) for t in TABLES}
+    assert eda.possible_analyses(silver) == eda.ANALYSES
+    silver["billing"] = silver["billing"].withColumnRenamed("amount", "total_amount")
+    assert "eda_billing_iqr" in eda.possible_analyses(silver)
+    silver["billing"] = silver["billing"].drop("total_amount")
+    assert set(eda.ANALYSES) - set(eda.possible_analyses(silver)) == {"eda_billing_iqr", "eda_billing_histogram", "eda_billing_boxplot"}
