@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,63 +27,36 @@ _OPENING = re.compile(rb'[,\r\n]"')
 _BREAK_OR_OPENING = re.compile(rb'[\r\n]|,"')
 
 
-def read_on(data: bytes, state: int, to_record: bool = False) -> tuple[int, int]:
-    """(position, state) after reading ``data``; with ``to_record``, only up to the first start of a record (-1 if none)."""
-    pattern = _BREAK_OR_OPENING if to_record else _OPENING
-    at = 0
-    while at < len(data):
-        if state == QUOTED:
-            at = data.find(b'"', at) + 1
-            if at == 0:
-                break
-            state = CLOSING
-        elif state == CLOSING and data[at] == _QUOTE:
-            state, at = QUOTED, at + 1
-        elif state == START and data[at] == _QUOTE:
-            state, at = QUOTED, at + 1
-        else:
-            found = pattern.search(data, at)
-            if found is None:
-                state = START if data[-1] in _FIELD_ENDS else PLAIN
-                break
-            at = found.end()
-            if to_record and found.group() in (b"\r", b"\n"):
-                return at, START
-            state = QUOTED
-    return (-1 if to_record else len(data)), state
-
-
-def _read_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        states = range(4)
-        ends = [[read_on(data, s)[1] for s in states] for data in pdf["data"]]
-        cuts = [[read_on(data, s, to_record=True)[0] for s in states] for data in pdf["data"]]
-        yield pd.DataFrame({"path": pdf["path"], "piece": pdf["piece"], "ends": ends, "cuts": cuts})
-
-
-def _follow_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each piece of a file: where its first record starts, and the piece in which the record before that began."""
-    pdf = pdf.sort_values("piece")
-    state, owner, rows = START, 0, []
-    for path, piece, ends, cuts in zip(pdf["path"], pdf["piece"], pdf["ends"], pdf["cuts"]):
-        cut = 0 if piece == 0 else int(cuts[state])
-        rows.append((path, piece, cut, owner))
-        owner = piece if cut >= 0 else owner
-        state = ends[state]
-    return pd.DataFrame(rows, columns=["path", "piece", "cut", "owner"])
-
-
-def _count_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(2**31 - 1)
-    for pdf in batches:
-        rows = []
-        for path, section, content in zip(pdf["path"], pdf["section"], pdf["content"]):
-            first, n = None, 0
-            for record in csv.reader(io.StringIO(content, newline="")):
-                if record:
-                    first, n = first or record, n + 1
-            rows.append((path, section, n, first))
-        yield pd.DataFrame(rows, columns=["path", "section", "n", "first"])
+def csv_reader() -> Callable[..., tuple[int, int]]:
+    """The function that follows a text's quotes: (position, state) after reading bytes in a state."""
+
+    # Defined here, like those of cut_at_records, so that it is shipped to the Python workers by value.
+    def read_on(data: bytes, state: int, to_record: bool = False) -> tuple[int, int]:
+        """(position, state) after reading ``data``; with ``to_record``, only up to the first start of a record (-1 if none)."""
+        pattern = _BREAK_OR_OPENING if to_record else _OPENING
+        at = 0
+        while at < len(data):
+            if state == QUOTED:
+                at = data.find(b'"', at) + 1
+                if at == 0:
+                    break
+                state = CLOSING
+            elif state == CLOSING and data[at] == _QUOTE:
+                state, at = QUOTED, at + 1
+            elif state == START and data[at] == _QUOTE:
+                state, at = QUOTED, at + 1
+            else:
+                found = pattern.search(data, at)
+                if found is None:
+                    state = START if data[-1] in _FIELD_ENDS else PLAIN
+                    break
+                at = found.end()
+                if to_record and found.group() in (b"\r", b"\n"):
+                    return at, START
+                state = QUOTED
+        return (-1 if to_record else len(data)), state
+
+    return read_on
 
 
 def cut_at_records(files: DataFrame, piece: int) -> DataFrame:
@@ -96,14 +69,46 @@ def cut_at_records(files: DataFrame, piece: int) -> DataFrame:
     Sections of blank lines alone are left out. A record longer than a piece
     stays in one section.
     """
+    read_on = csv_reader()
+
+    def read_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            states = range(4)
+            ends = [[read_on(data, s)[1] for s in states] for data in pdf["data"]]
+            cuts = [[read_on(data, s, to_record=True)[0] for s in states] for data in pdf["data"]]
+            yield pd.DataFrame({"path": pdf["path"], "piece": pdf["piece"], "ends": ends, "cuts": cuts})
+
+    def follow_states(pdf: pd.DataFrame) -> pd.DataFrame:
+        """For each piece of a file: where its first record starts, and the piece in which the record before that began."""
+        pdf = pdf.sort_values("piece")
+        state, owner, rows = START, 0, []
+        for path, piece, ends, cuts in zip(pdf["path"], pdf["piece"], pdf["ends"], pdf["cuts"]):
+            cut = 0 if piece == 0 else int(cuts[state])
+            rows.append((path, piece, cut, owner))
+            owner = piece if cut >= 0 else owner
+            state = ends[state]
+        return pd.DataFrame(rows, columns=["path", "piece", "cut", "owner"])
+
+    def count_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        for pdf in batches:
+            rows = []
+            for path, section, content in zip(pdf["path"], pdf["section"], pdf["content"]):
+                first, n = None, 0
+                for record in csv.reader(io.StringIO(content, newline="")):
+                    if record:
+                        first, n = first or record, n + 1
+                rows.append((path, section, n, first))
+            yield pd.DataFrame(rows, columns=["path", "section", "n", "first"])
+
     texts = files.select("path", "tab", "landed_us", F.col("content").cast("binary").alias("bytes"))
     last = F.floor((F.length("bytes") - 1) / piece).cast("int")
     numbered = texts.where(F.length("bytes") > 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
     data = F.substring("bytes", F.col("piece") * piece + 1, F.lit(piece))
     pieces = numbered.select("path", "tab", "landed_us", "piece", data.alias("data")).repartition("path", "piece")
 
-    read = pieces.select("path", "piece", "data").mapInPandas(_read_pieces, "path string, piece int, ends array<int>, cuts array<int>")
-    cuts = read.groupBy("path").applyInPandas(_follow_states, "path string, piece int, cut int, owner int")
+    read = pieces.select("path", "piece", "data").mapInPandas(read_pieces, "path string, piece int, ends array<int>, cuts array<int>")
+    cuts = read.groupBy("path").applyInPandas(follow_states, "path string, piece int, cut int, owner int")
     # The text up to a piece's first record belongs to the record before it.
     head = F.when(F.col("cut") < 0, F.col("data")).otherwise(F.expr("substring(data, 1, cut)"))
     body = F.when(F.col("cut") >= 0, F.expr("substring(data, cut + 1)"))
@@ -117,7 +122,7 @@ def cut_at_records(files: DataFrame, piece: int) -> DataFrame:
         .agg(F.first("tab").alias("tab"), F.first("landed_us").alias("landed_us"), F.decode(F.unhex(F.array_join(in_order, "")), "UTF-8").alias("content"))
     )
 
-    counts = sections.select("path", "section", "content").mapInPandas(_count_records, "path string, section int, n long, first array<string>")
+    counts = sections.select("path", "section", "content").mapInPandas(count_records, "path string, section int, n long, first array<string>")
     file = "PARTITION BY path ORDER BY section"
     placed = counts.where("n > 0").select(
         "path",

@@ -6,12 +6,13 @@ import io
 import random
 
 from carelake.sources.landed import parse_landed
-from carelake.sources.records import CLOSING, PLAIN, QUOTED, START, read_on
+from carelake.sources.records import CLOSING, PLAIN, QUOTED, START, csv_reader
 
 LANDED = dt.datetime(2025, 1, 6, 2)
 
 
 def test_states_within_and_after_quotes():
+    read_on = csv_reader()
     assert read_on(b'a,"b\n', START)[1] == QUOTED
     assert read_on(b'a,"b"', START)[1] == CLOSING
     assert read_on(b'"x', CLOSING)[1] == QUOTED
