@@ -23,7 +23,9 @@ from carelake.plans import (
     changes,
     corrections,
     eda,
+    erasure,
     export,
+    forecast,
     gold,
     histories,
     incremental,
@@ -384,6 +386,17 @@ def withdraw_extract(
     return withdrawal.withdraw_run(spark, read_raw(spark, data_dir), silver_tables(spark, data_dir, as_of), target, run, as_of)
 
 
+def erase_inactive_patients(
+    spark: SparkSession, data_dir: str, cutoff: dt.date | None = None, as_of: AsOf = None, store: str | None = None
+) -> DataFrame:
+    """Erase patients not seen since ``cutoff``, and their visits, from a new copy of all layers; rows removed and kept per table.
+
+    ``store`` names the folder for that copy.
+    """
+    target = Warehouse(store) if store else Warehouse.fresh(spark, "erased")
+    return erasure.erase_inactive(spark, read_raw(spark, data_dir), read_table(spark, data_dir, "bookings"), target, cutoff, as_of)
+
+
 # Incremental load ---------------------------------------------------------------
 
 
@@ -456,6 +469,11 @@ def billing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: AsOf = Non
     return models.billing_anomaly_scores(silver_tables(spark, data_dir, as_of))
 
 
+def weekly_visit_forecast(spark: SparkSession, data_dir: str, origin: dt.date | None = None, as_of: AsOf = None) -> DataFrame:
+    """Visits expected per specialization in the four weeks from ``origin``, from what was known then."""
+    return forecast.weekly_visit_forecast(read_raw(spark, data_dir), origin, as_of)
+
+
 def superseded_versions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Silver appointments and bills whose latest valid raw version says something else."""
     wh = silver_warehouse(spark, data_dir, as_of)

@@ -25,6 +25,11 @@ def utc_day(at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
 
 
+def utc_midnight(day: dt.date) -> Column:
+    """The start of ``day`` in UTC as a timestamp, whatever the session's time zone."""
+    return F.timestamp_micros(F.lit((day - dt.date(1970, 1, 1)).days * 86_400_000_000))
+
+
 def appointment_status_history(appointments: DataFrame) -> DataFrame:
     """The statuses each raw appointment took, in the order of arrival.
 
