@@ -81,7 +81,7 @@ class KDTree:
                         heapq.heappush(open_nodes, (-bounds[child], child))
                 continue
             leaf_ids, leaf = self.leaves[node]
-            found = (leaf @ query).astype(np.int64)
+            found = (leaf.astype(query.dtype, copy=False) @ query).astype(np.int64)
             good = (found >= least) & (leaf_ids != query_id)
             if good.any():
                 scores, ids = np.append(scores, found[good]), np.append(ids, leaf_ids[good])
@@ -120,8 +120,10 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     small = width * float(np.abs(own).max(initial=0)) ** 2 < 1 << 50
                     tree = KDTree(rows.column("id").to_numpy(), own.astype(np.float64) if small else own)
                 asking = matrix(part.column("vector"), width)
-                exact = asking.astype(np.float64) if np.abs(asking).max(initial=0) * np.abs(tree.high).max(initial=0) * max(width, 1) < 1 << 53 else asking
-                bounds = np.maximum(exact, 0) @ tree.high.T + np.minimum(exact, 0) @ tree.low.T
+                largest = max(float(np.abs(side).max(initial=0)) for side in (tree.low, tree.high))
+                exact = asking.astype(np.float64) if float(np.abs(asking).max(initial=0)) * largest * max(width, 1) < 1 << 53 else asking
+                low, high = (side.astype(exact.dtype, copy=False) for side in (tree.low, tree.high))
+                bounds = np.maximum(exact, 0) @ high.T + np.minimum(exact, 0) @ low.T
                 out = []
                 for i, (query_id, least) in enumerate(zip(part.column("id").to_pylist(), part.column("least").to_pylist())):
                     scores, ids = tree.search(query_id, exact[i], bounds[i], k, least)

@@ -133,6 +133,18 @@ def test_nearest_vectors(spark):
         assert [(r.rank, r.vec_id, r.score) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)] == [(k + 1, i, -s) for k, (s, i) in enumerate(scores)]
 
 
+def test_nearest_of_large_vectors_over_shards(spark, monkeypatch):
+    """Scores beyond the exact range of doubles, in several shards, with a row that is there twice."""
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
+    rng = random.Random(4)
+    vectors = [(i, [float(-rng.randrange(10**9)) if i % 3 else float(-rng.randrange(9)) for _ in range(4)]) for i in range(300)]
+    vectors.append(vectors[7])
+    got = nearest.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), nearest.F.col("vec_id") % 20 == 0, 5, scale=1).collect()
+    for q in range(0, 300, 20):
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(vectors[q][1], v)), i) for i, v in vectors if i != q)[:5]
+        assert sorted((-r.score, r.vec_id) for r in got if r.query_id == q) == scores
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no scheme", "http://A.Example.org/es/1?x", "http://example.org/en/12", "http://b.com/de/3", "http://b.com/es/3#y", "http://notorg/", "http://x.org?q"]
     labels = [("http://spam.net/buy/%d" % i, 1) for i in range(30)] + [("http://spam.net/news/%d" % i, 0) for i in range(30)]
