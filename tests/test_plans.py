@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.plans import gold
-from carelake.plans.silver import build_silver, clean_all, read_silver
-from carelake.schemas import TABLES
+from carelake.plans.silver import annotate, build_silver, clean_all, read_silver
+from carelake.schemas import KEYS, RAW_COLUMNS, TABLES
 from carelake.sources.raw import read_raw
+from tests.helpers import empty_raw, raw_frame
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -72,3 +74,30 @@ def test_rows_without_parent_key_spread_in_shuffled_joins(spark):
     exchanges = [line for line in text.splitlines() if "hashpartitioning(k#" in line]
     assert exchanges and all("_salt_ok" in line for line in exchanges)
     assert sum(r["ok"] for r in rows) == 100
+
+
+def test_shuffled_parent_joins_move_raw_values_once(spark):
+    parents = {p: spark.range(9).select(F.col("id").alias(KEYS[p])) for p in ("patients", "doctors", "appointments")}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for t in ("appointments", "prescriptions", "billing"):
+            text = plan(annotate(t, empty_raw(spark, t).repartition(2), parents))
+            assert 0 < text.index(" AS raw#") < text.index("SortMergeJoin"), t
+            assert text.count(" AS raw#") == 1, t
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_raw_values_keep_their_text_through_parent_joins(spark):
+    odd = ["1", "01", "+1", " 1", "1.0", "x", None, "-0"]
+    ids = spark.range(2).select(F.col("id").alias("appointment_id"), F.col("id").alias("patient_id"), F.col("id").alias("doctor_id"))
+    parents = {p: ids for p in ("patients", "doctors", "appointments")}
+    last = {"appointments": ["2024-01-05", "2024-1-5", "1/5/2024", "x", None, "20240105", " 2024-01-05", "2024-02-30"],
+            "prescriptions": ["3", "3.0", "3.7", "x", None, "1e1", "-1", " 3"],
+            "billing": ["5.00", "5", "5.001", "x", None, "1e1", "-1", "99999999999.00"]}
+    column = {"appointments": "appointment_date", "prescriptions": "duration_days", "billing": "amount"}
+    for t, values in last.items():
+        rows = [{c: v for c in RAW_COLUMNS[t] if c.endswith("_id")} | {column[t]: w} for v, w in zip(odd, values)]
+        got = annotate(t, raw_frame(spark, t, rows), parents).orderBy("src_line").select("raw.*").collect()
+        assert [r.asDict() for r in got] == [{c: row.get(c) for c in RAW_COLUMNS[t]} for row in rows], t
