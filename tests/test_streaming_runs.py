@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from carelake.plans.incremental import incremental_tables
 from carelake.plans.silver import AUDIT_SCHEMA, read_audit
 from carelake.sources.landed import parse_landed
-from carelake.streaming.silver_stream import silver_batch_writer, to_envelope
+from carelake.streaming.silver_stream import silver_batch_writer, start_silver_stream, to_envelope
 from tests.helpers import empty_raw, raw_frame
 
 
@@ -19,6 +19,19 @@ def test_run_in_several_files_is_stored_whole(spark, warehouse):
     assert sorted(stored) == [1, 2, 3]
 
 
+def test_stream_takes_all_new_files_as_one_batch(spark, warehouse):
+    none = {t: empty_raw(spark, t) for t in ("doctors", "appointments", "prescriptions", "billing")}
+    drop = warehouse.path("drop")
+    for start in (1, 4):
+        people = [{"patient_id": str(start + i), "name": "A", "dob": "1990-01-01"} for i in range(3)]
+        run = dt.datetime(2024, 1, start)
+        to_envelope(none | {"patients": raw_frame(spark, "patients", people, run)}).repartition(3).write.mode("append").parquet(drop)
+        start_silver_stream(spark, drop, warehouse, warehouse.path("ckpt"), dt.date(2025, 1, 1), files_per_batch=None).awaitTermination()
+    assert incremental_tables(spark, warehouse)["patients"].count() == 6
+    received = spark.read.parquet(warehouse.path("incremental", "received"))
+    assert sorted(r["epoch"] for r in received.select("epoch").distinct().collect()) == [0, 1]
+
+
 def test_long_field_is_read(spark):
     """A made-up file with one field of 200,000 characters."""
     landed = spark.createDataFrame([("a.csv", "patients", dt.datetime(2025, 1, 6), "x,y\n1," + "z" * 200_000)], "path string, tab string, landed_at timestamp, content string")
