@@ -22,7 +22,7 @@ from carelake.llm.tokens import coder, default_vocabulary, split_words
 #: Words that the broadcast table holds at most (some 10 MB).
 TABLE_WORDS = 200_000
 #: Bytes of text that are cut into words at a time; the arrays this takes are many times as large.
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 
 def count_words(docs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.common import binary_array, text_slices
+from carelake.llm.encoding import SLICE
 from carelake.llm.tokens import coder, default_vocabulary
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -44,7 +45,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, longest: int = 1024, en
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=SLICE):
             ids, before = coder(vocabulary).encode(batch.column("text"))
             ids = np.insert(ids, before[1:], end_id)
             totals = np.diff(before) + 1
