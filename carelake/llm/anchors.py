@@ -168,10 +168,10 @@ def by_key(rows: DataFrame, most: int) -> Callable[[Callable[[pa.Table], pa.Reco
 
 def stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes of ``data`` from each start to its end."""
-    sizes = ends - starts
-    offsets = np.append(0, np.cumsum(sizes))
-    take = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-    return binary_array(data[take], offsets)
+    # Whole stretches are copied: the place of every single byte would take many times their memory.
+    view = memoryview(data)
+    joined = b"".join([view[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+    return binary_array(np.frombuffer(joined, np.uint8), np.append(0, np.cumsum(ends - starts)))
 
 
 def merged(spans: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ from carelake.llm.common import binary_array, identified, raw_bytes, text_slices
 
 SYMBOLS = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 MEMBERS = 400_000
+#: Contexts whose bytes are looked at together; the arrays this takes are many times as large.
+ROWS = 10_000
 
 
 def byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +41,11 @@ def byte_stretches(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends:
 def padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int, step: int) -> np.ndarray:
     """A row of ``width`` bytes from each start on (``step`` 1) or back (-1); beyond its size, zeros."""
     reach = np.arange(width)
-    at = starts[:, None] + step * reach
-    return np.where(reach < sizes[:, None], data[np.clip(at, 0, len(data) - 1)], 0).astype(np.uint8)
+    found = np.zeros((len(starts), width), np.uint8)
+    for k in range(0, len(starts), ROWS):
+        at = starts[k : k + ROWS, None] + step * reach
+        np.copyto(found[k : k + ROWS], data[np.clip(at, 0, len(data) - 1, out=at)], where=reach < sizes[k : k + ROWS, None])
+    return found
 
 
 def order(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -52,9 +57,9 @@ def order(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def agreement(rows: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading bytes rows ``a`` and ``b`` have in common."""
     found = np.empty(len(a), np.int64)
-    for k in range(0, len(a), 100_000):
-        differ = rows[a[k : k + 100_000]] != rows[b[k : k + 100_000]]
-        found[k : k + 100_000] = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
+    for k in range(0, len(a), ROWS):
+        differ = rows[a[k : k + ROWS]] != rows[b[k : k + ROWS]]
+        found[k : k + ROWS] = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
     return np.minimum(found, np.minimum(sizes[a], sizes[b]))
 
 
