@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.storage import shared_dir
+from carelake.sources.storage import COMPRESSION, shared_dir
 
 SLICE_BYTES = 4 << 20
 
@@ -43,17 +43,17 @@ def remove_stored(spark: SparkSession, paths: Iterable[str]) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, small: bool = False) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     The files outlive lost executors, and what follows reads them instead of
-    computing ``df`` again.
+    computing ``df`` again. ``small`` takes more time to write for less disk.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
     for paths in _LISTS:
         paths.append(path)
-    df.write.parquet(path)
+    df.write.options(**{"compression": COMPRESSION} if small else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

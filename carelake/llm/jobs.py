@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import collocations, encoding, exact_dedup, lexical, metric_join, nearest, packing, passages, repeats, sharding, similar, toxicity, url_filter
-from carelake.llm.common import table
+from carelake.llm.common import stored, table
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; fingerprints of its ids and of the decoded text."""
-    decoded = encoding.decode(encoding.encode(table(spark, data_dir, "documents")))
+    # Stored between the two, so that no executor runs the Python workers of both at a time.
+    decoded = encoding.decode(stored(encoding.encode(table(spark, data_dir, "documents")), small=True))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,20 +100,35 @@ class Coder:
     """Encodes and decodes columns with one vocabulary; keeps the codes of words it has seen."""
 
     def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
         with open(vocabulary, encoding="utf-8") as f:
             content = json.load(f)
-        self.whole = Tokenizer.from_file(vocabulary)
-        self.whole.no_truncation()
-        self.whole.no_padding()
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         alphabet = byte_alphabet()
-        ranks = {bytes(alphabet[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in self.special}
-        self.bpe = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        pieces = {i: piece for piece, i in ranks.items()} | {i: s.encode() for s, i in self.special.items()}
+        pieces = {i: bytes(alphabet[c] for c in piece) for piece, i in content["model"]["vocab"].items() if piece not in self.special}
+        self.ranked = np.array(sorted(pieces), np.int32)
+        pieces |= {i: s.encode() for s, i in self.special.items()}
         self.pieces = pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.binary())
         self.piece_bytes = pc.binary_length(self.pieces).to_numpy()
         self.known: dict[bytes, bytes] = {}
 
+    # The two encoders take most of a coder's memory, so each is built when it is first needed: decoding
+    # needs neither, and few texts need the second.
+
+    @cached_property
+    def bpe(self) -> tiktoken.Encoding:
+        """Encodes single words."""
+        ranks = dict(zip(self.pieces.take(pa.array(self.ranked)).to_pylist(), self.ranked.tolist()))
+        return tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """Encodes whole texts, for those with special tokens or characters of an unknown class."""
+        found = Tokenizer.from_file(self.vocabulary)
+        found.no_truncation()
+        found.no_padding()
+        return found
+
     def learn(self, words: list[bytes], codes: list[bytes]) -> None:
         """Take over codes of words that were encoded elsewhere."""
         self.known.update(zip(words, codes))

@@ -4,8 +4,9 @@ import tracemalloc
 
 import numpy as np
 
-from carelake.llm import repeats
+from carelake.llm import jobs, repeats
 from carelake.llm.anchors import stretches
+from carelake.llm.tokens import Coder, default_vocabulary
 
 
 def peak(function, *args):
@@ -35,3 +36,19 @@ def test_padded_rows_take_little_more_than_their_bytes():
             at = starts[i] + 200 + step * np.arange(sizes[i])
             assert rows[i].tolist() == data[at].tolist() + [0] * (200 - sizes[i])
         assert most < 5 * rows.nbytes
+
+
+def test_decoding_builds_no_encoder():
+    coder = Coder(default_vocabulary())
+    ids = np.array(coder.whole.encode("some made-up text").ids)
+    fresh = Coder(default_vocabulary())
+    assert fresh.decode(ids, np.array([0, len(ids)])) == ["some made-up text"]
+    assert not {"bpe", "whole"} & set(vars(fresh))
+
+
+def test_digests_run_one_python_step_at_a_time(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a made-up text"), (2, None), (None, "another")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = jobs.token_digests(spark, str(tmp_path))
+    assert digests._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.n_tokens > 0 for r in digests.collect()} == {1: True, 2: False, None: True}
