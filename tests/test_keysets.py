@@ -41,3 +41,13 @@ def test_keys_that_pack_badly_are_joined_as_they_are(spark, tmp_path, monkeypatc
     monkeypatch.setattr(silver, "MAX_WORDS", 10)
     stored = spark.range(0, 10_000, 1000)
     assert silver.parent_keys(stored, "id", str(tmp_path / "keys")) is stored
+
+
+def test_only_rows_with_repeated_keys_are_moved(spark, tmp_path):
+    rows = [(k, "m", run, f"f{n}", n, "late" if n == 1 else None) for k in range(200) for n, run in enumerate(RUNS[: 3 if k % 50 == 0 else 1])]
+    rows += [(k, "first", RUNS[0], "e", 0, None) for k in range(0, 200, 100)]
+    staged = spark.createDataFrame(rows, "doctor_id long, name string, extracted_at timestamp, src_file string, src_line long, reason string")
+    got = silver.first_rows(staged, "doctors", ("doctor_id", "name"), str(tmp_path / "keys"))
+    assert {tuple(r) for r in got.collect()} == {(k, "first" if k % 100 == 0 else "m") for k in range(200)} and got.count() == 200
+    moved = spark.read.parquet(str(tmp_path / "keys")).select(F.sum(F.bit_count("_bits"))).first()[0]
+    assert moved == 4
