@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.parsing import lenient_int, parse_date, strict_int
+from carelake.operators.keysets import MAX_WORDS, KeySet, pack_keys, words
 from carelake.operators.validate import mark_parent
 from carelake.plans.histories import utc_day, utc_midnight
 from carelake.plans.publish import build_gold, published_run
@@ -48,9 +49,11 @@ def erased_visits(appointments: DataFrame, judged: DataFrame) -> DataFrame:
     return ties.groupBy("appointment_id").agg(F.bool_and("erased").alias("erased")).where("erased").select("appointment_id")
 
 
-def _left(rows: DataFrame, table: str, patients: DataFrame, visits: DataFrame, before: dt.date) -> DataFrame:
+def _left(rows: DataFrame, table: str, patients: DataFrame | KeySet, visits: DataFrame | KeySet, before: dt.date) -> DataFrame:
     """The rows of ``table`` that name no erased patient or visit."""
     if table == "bookings":
+        if isinstance(visits, KeySet):
+            return visits.mark(rows, "appointment_id", "_gone").where("NOT _gone").select(*rows.columns)
         return rows.join(visits, "appointment_id", "left_anti")
     marked, gone = rows, F.lit(False)
     for name, ids, keys, key in (("_patient", _PATIENT, patients, "patient_id"), ("_visit", _VISIT, visits, "appointment_id")):
@@ -81,12 +84,17 @@ def erase_inactive(
     before = cutoff or default_cutoff(raw["patients"]) or dt.date.min
     judged = judged_patients(raw["patients"], raw["appointments"], before).persist()
     visits = erased_visits(raw["appointments"], judged).persist()
+    gone = {"patient_id": judged.where("erased").select("patient_id"), "appointment_id": visits}
+    packed = {key: pack_keys(ids, key).persist() for key, ids in gone.items()}
     counts = []
     try:
+        patient_ids, visit_ids = (KeySet(packed[key]) if words(packed[key].count()) <= MAX_WORDS else ids for key, ids in gone.items())
         for table, rows in {**raw, "bookings": bookings}.items():
-            kept = write_counted(_left(rows, table, judged.where("erased"), visits, before), wh.bronze(table))
+            kept = write_counted(_left(rows, table, patient_ids, visit_ids, before), wh.bronze(table))
             counts.append((table, rows.count() - kept, kept))
     finally:
+        for keys in packed.values():
+            keys.unpersist()
         visits.unpersist()
         judged.unpersist()
     left = {t: spark.read.schema(raw[t].schema).parquet(wh.bronze(t)) for t in TABLES}
