@@ -8,11 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators.keysets import KeySet
 from carelake.plans.changes import table_changes
 from carelake.plans.publish import build_gold
-from carelake.plans.silver import build_silver, read_silver
+from carelake.plans.silver import build_silver, parent_keys, read_silver
 from carelake.schemas import KEYS, TABLES
-from carelake.sources.storage import Warehouse
+from carelake.sources.storage import COMPRESSION, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -23,6 +24,32 @@ def latest_run(raw: Tables) -> Column:
     return F.timestamp_micros(F.lit(max((at for at in latest if at is not None), default=None)).cast("long"))
 
 
+# Neighbouring keys whose rows are compared together (a power of two).
+NEIGHBOURS_BITS = 3
+
+
+def silver_changes(before: DataFrame, after: DataFrame, key: str, path: str) -> DataFrame:
+    """``table_changes`` of tables with one row per whole-number ``key``. Only rows near a difference are moved.
+
+    Groups of neighbouring keys are first compared by their number of rows and
+    128-bit digests. The groups that differ are packed into ``path``.
+    """
+    columns, group = before.columns, F.shiftright(key, NEIGHBOURS_BITS).alias("_group")
+    # Hashes skip NULLs, so it is hashed too which columns are NULL.
+    content = [*columns, *[F.col(c).isNull() for c in columns]]
+    digests = [F.xxhash64(F.lit(seed), *content).alias(f"_digest_{seed}") for seed in (1, 2)]
+    sides = [df.select(group, F.lit(step).alias("_rows"), *digests) for df, step in ((before, 1), (after, -1))]
+    groups = sides[0].unionByName(sides[1]).groupBy("_group").agg(
+        F.sum("_rows").alias("rows"), *[F.bit_xor(f"_digest_{seed}").alias(f"digest_{seed}") for seed in (1, 2)]
+    )
+    differing = parent_keys(groups.where("rows <> 0 OR digest_1 <> 0 OR digest_2 <> 0").select("_group"), "_group", path)
+    if not isinstance(differing, KeySet):
+        return table_changes(before, after, (key,))
+    near = [differing.mark(df.select("*", group), "_group", "_differs").where("_differs").select(*columns) for df in (before, after)]
+    rows = [df.agg(F.count("*")).scalar() for df in (before, after)]
+    return table_changes(*near, (key,)).withColumns({"rows_before": rows[0], "rows_after": rows[1]})
+
+
 def withdraw_run(
     spark: SparkSession, raw: Tables, silver: Tables, wh: Warehouse, run: dt.datetime | None = None, as_of: dt.date | str | None = None
 ) -> DataFrame:
@@ -36,14 +63,14 @@ def withdraw_run(
     """
     at = latest_run(raw) if run is None else F.lit(run)
     for t in TABLES:
-        raw[t].where(F.col("extracted_at") != at).write.mode("overwrite").parquet(wh.bronze(t))
+        raw[t].where(F.col("extracted_at") != at).write.mode("overwrite").parquet(wh.bronze(t), compression=COMPRESSION)
     build_silver(spark, {t: spark.read.schema(raw[t].schema).parquet(wh.bronze(t)) for t in TABLES}, wh, as_of)
     after = {t: read_silver(spark, wh, t) for t in TABLES}
     build_gold(spark, after, wh, "withdrawal", as_of)
     report = None
     for t in TABLES:
         withdrawn = raw[t].where(F.col("extracted_at") == at).agg(F.count("*").alias("withdrawn"))
-        row = table_changes(silver[t], after[t], (KEYS[t],)).select(
+        row = silver_changes(silver[t], after[t], KEYS[t], wh.staging("withdrawal", f"{t}-changed-keys")).select(
             F.lit(t).alias("table_name"),
             withdrawn.scalar().alias("withdrawn"),
             F.col("rows_before").alias("stored_before"),

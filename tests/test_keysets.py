@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from carelake.operators.keysets import KeySet
 from carelake.operators.validate import STORED_RUN, mark_parent
-from carelake.plans import silver
+from carelake.plans import silver, withdrawal
+from carelake.plans.changes import table_changes
 
 KEYS = [0, 1, 63, 64, 65, 127, -1, -64, -65, 2**40, 2**63 - 1, -(2**63), None]
 RUNS = [dt.datetime(2024, 1, day) for day in range(1, 12)]
@@ -51,3 +52,15 @@ def test_only_rows_with_repeated_keys_are_moved(spark, tmp_path):
     assert {tuple(r) for r in got.collect()} == {(k, "first" if k % 100 == 0 else "m") for k in range(200)} and got.count() == 200
     moved = spark.read.parquet(str(tmp_path / "keys")).select(F.sum(F.bit_count("_bits"))).first()[0]
     assert moved == 4
+
+
+def test_only_rows_near_a_difference_are_compared(spark, tmp_path):
+    # Row 100 has its value in the other column, row 200 is gone, row 900 is new.
+    row = lambda k: (k, None, "x") if k % 2 else (k, "x", None)
+    before = spark.createDataFrame([row(k) for k in range(800)], "k long, a string, b string")
+    after = spark.createDataFrame([(100, None, "x") if k == 100 else row(k) for k in [*range(800), 900] if k != 200], before.schema)
+    got = withdrawal.silver_changes(before, after, "k", str(tmp_path / "keys"))
+    assert tuple(got.first()) == tuple(table_changes(before, after, ("k",)).first()) == (800, 800, 1, 1, 1)
+    assert spark.read.parquet(str(tmp_path / "keys")).select(F.sum(F.bit_count("_bits"))).first()[0] == 3
+    same = withdrawal.silver_changes(before, before, "k", str(tmp_path / "same"))
+    assert tuple(same.first()) == (800, 800, 0, 0, 0)
