@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators.keysets import KeySet
@@ -54,6 +55,26 @@ def test_only_rows_with_repeated_keys_are_moved(spark, tmp_path):
     assert moved == 4
 
 
+@pytest.fixture
+def joins_shuffled(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_rows_stay_where_they_are(spark, tmp_path, joins_shuffled):
+    rows, stored = spark.range(90), spark.range(0, 200, 2)
+    new = silver.absent_rows(rows, stored, "id", str(tmp_path / "keys"))
+    assert "Exchange hashpartitioning" not in plan_of(new)
+    assert sorted(r.id for r in new.collect()) == list(range(1, 90, 2))
+    assert silver.absent_rows(rows, stored.limit(0), "id", str(tmp_path / "none")).count() == 90
+
+
 def test_only_rows_near_a_difference_are_compared(spark, tmp_path):
     # Row 100 has its value in the other column, row 200 is gone, row 900 is new.
     row = lambda k: (k, None, "x") if k % 2 else (k, "x", None)
