@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.parsing import capitalize, missing_to_null, parse_date, strict_int, strip_text
+from carelake.operators.keysets import KeySet
 from carelake.plans.histories import utc_day
 from carelake.plans.publish import build_gold
-from carelake.plans.silver import read_silver
+from carelake.plans.silver import parent_keys, read_silver, repeated_keys
 from carelake.schemas import KEYS, ROW_ORDER, SILVER_COLUMNS, TABLES
-from carelake.sources.storage import Warehouse
+from carelake.sources.storage import COMPRESSION, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -37,6 +38,24 @@ def last_versions(stored: DataFrame, checked: DataFrame, table: str) -> DataFram
     return stored.join(newest, key, "left").select(row).select("row.*")
 
 
+def last_versions_in_place(stored: DataFrame, checked: DataFrame, table: str, path: str) -> DataFrame:
+    """``last_versions`` of a table with one row per key. Only versions of rows that have several are moved.
+
+    The keys are packed into folders that start with ``path``.
+    """
+    key, columns = KEYS[table], SILVER_COLUMNS[table]
+    valid = checked.where("reason IS NULL")
+    keys = {"stored": stored.select(key), "valid": valid.select(key), "repeated": repeated_keys(valid, key)}
+    packed = {name: parent_keys(rows, key, f"{path}-{name}-keys") for name, rows in keys.items()}
+    if not all(isinstance(p, KeySet) for p in packed.values()):
+        return last_versions(stored, checked, table)
+    versions = packed["repeated"].mark(packed["stored"].mark(valid, key, "_stored").where("_stored"), key, "_repeated")
+    version = F.struct(*ROW_ORDER, F.struct(*columns).alias("row"))
+    newest = versions.where("_repeated").groupBy(key).agg(F.max(version)["row"].alias("newest")).select("newest.*")
+    without = packed["valid"].mark(stored, key, "_valid").where("NOT _valid")
+    return newest.unionByName(versions.where("NOT _repeated").select(*columns)).unionByName(without.select(*columns))
+
+
 def correct_silver(
     spark: SparkSession, silver: Tables, checked: Tables, wh: Warehouse, as_of: dt.date | str | None = None, run_id: str = "corrections"
 ) -> None:
@@ -45,8 +64,13 @@ def correct_silver(
     ``wh`` must be another warehouse than that of ``silver``, whose readers are
     not disturbed. Doing it again writes the same rows.
     """
+
+    def store(t: str) -> None:
+        last = last_versions_in_place(silver[t], checked[t], t, wh.staging(run_id, t))
+        last.write.mode("overwrite").parquet(wh.silver(t), compression=COMPRESSION)
+
     with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(lambda t: last_versions(silver[t], checked[t], t).write.mode("overwrite").parquet(wh.silver(t)), TABLES))
+        list(pool.map(store, TABLES))
     build_gold(spark, {t: read_silver(spark, wh, t) for t in TABLES}, wh, run_id, as_of)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.keysets import KeySet
 from carelake.operators.validate import STORED_RUN, mark_parent
-from carelake.plans import silver, withdrawal
+from carelake.plans import corrections, silver, withdrawal
 from carelake.plans.changes import table_changes
 
 KEYS = [0, 1, 63, 64, 65, 127, -1, -64, -65, 2**40, 2**63 - 1, -(2**63), None]
@@ -75,6 +75,21 @@ def test_new_rows_stay_where_they_are(spark, tmp_path, joins_shuffled):
     assert silver.absent_rows(rows, stored.limit(0), "id", str(tmp_path / "none")).count() == 90
 
 
+def test_last_versions_are_found_where_they_are(spark, tmp_path, joins_shuffled):
+    columns = "doctor_id long, name string, specialization string, years_experience long, department string, availability_status string"
+    stored = spark.createDataFrame([(k, "first", "ENT", 1, None, None) for k in range(60)], columns)
+    # Keys from 50 on have no valid version, those from 60 on are not stored.
+    versions = [
+        (k, f"v{n}", None if n == 2 else "ENT", n, None, None, RUNS[n], "f", n, "bad" if n == 3 or 50 <= k < 60 else None)
+        for k in range(70) for n in range(1 + k % 4)
+    ]
+    checked = spark.createDataFrame(versions, f"{columns}, extracted_at timestamp, src_file string, src_line long, reason string")
+    got = corrections.last_versions_in_place(stored, checked, "doctors", str(tmp_path / "doctors"))
+    assert "SortMergeJoin" not in plan_of(got)
+    want = corrections.last_versions(stored, checked, "doctors")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_only_rows_near_a_difference_are_compared(spark, tmp_path):
     # Row 100 has its value in the other column, row 200 is gone, row 900 is new.
     row = lambda k: (k, None, "x") if k % 2 else (k, "x", None)
