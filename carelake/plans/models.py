@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
+from carelake.sources.storage import COMPRESSION, Warehouse
+
 Silver = Mapping[str, DataFrame]
 
 # Prior weight (in appointments) pulling a small group's rate toward the overall rate.
@@ -111,6 +113,11 @@ def appointment_outcome_model(silver: Silver, bookings: DataFrame | None = None,
     if bookings is not None:
         feats, booking_cols = with_booking(feats, bookings)
         cols, kinds = cols + booking_cols, [*kinds, "channel"]
+    # Training and scoring go over the features several times; stored, they are joined once.
+    path = Warehouse.fresh(feats.sparkSession, "outcomes").path("features")
+    visit = ("appointment_id", "patient_id", "doctor_id", "appointment_date", "status", "label")
+    feats.select(*visit, *kinds, *cols, "weekday", "month").write.parquet(path, compression=COMPRESSION)
+    feats = feats.sparkSession.read.parquet(path)
     encode = Pipeline(
         stages=[
             StringIndexer(inputCols=kinds, outputCols=[f"{k}_idx" for k in kinds], handleInvalid="keep"),

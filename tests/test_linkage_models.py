@@ -127,3 +127,13 @@ def test_reminder_answers_before_the_visit_tell_outcomes(spark):
     chance = {r.appointment_id: r.completion_probability for r in scores.collect()}
     assert chance[5000] > 0.8 and chance[5001] < 0.2 and 0 < chance[5002] < 1
     assert metrics["auc"] > 0.8
+
+
+def test_features_are_joined_once(spark):
+    # Made-up visits.
+    day = dt.date(2024, 1, 9)
+    visits = [(i, i % 9, 1 + i % 2, day, ("Completed", "Cancelled", "Scheduled")[i % 3]) for i in range(90)]
+    scores, _ = appointment_outcome_model(silver_of(spark, doctors=[(1, "A", "ENT", 1, None, None)], appointments=visits))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert scores.count() == 30
